@@ -7,11 +7,15 @@ DataFrame; jobs that publish a table write it under the workspace (see
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from repopulse.operators import dedup, marts
+from repopulse.operators import checks, dedup, marts
 from repopulse.plans.silver import Layers
-from repopulse.sources.workspace import publish
+from repopulse.sources.raw import RAW_TABLES
+from repopulse.sources.workspace import new_run_dir, publish, write_parquet
 
 
 def stg_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +72,97 @@ def current_pull_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per commit, from its earliest export, written as a table."""
     return publish(dedup.distinct_commits(Layers(spark, data_dir).raw.commits), "distinct_commits")
+
+
+# ---------------------------------------------------------------- checks
+
+
+def _raw_tables(layers: Layers) -> dict[str, DataFrame]:
+    return {name: layers.raw.table(name) for name in RAW_TABLES}
+
+
+def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Natural keys of the raw exports found on more than one row."""
+    return checks.duplicate_keys(_raw_tables(Layers(spark, data_dir)))
+
+
+def check_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows with a NULL key column, per table and export file."""
+    return checks.missing_keys(_raw_tables(Layers(spark, data_dir)))
+
+
+def check_weekday_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commit weekday values outside 0..6 in the commit staging table."""
+    return checks.check_accepted_values(Layers(spark, data_dir).stg_commits, "day_of_week", list(range(7)))
+
+
+def check_chronology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pull requests and issues closed at or before creation."""
+    layers = Layers(spark, data_dir)
+    return checks.check_chronology(layers.stg_pull_requests, layers.stg_issues)
+
+
+def _scores(layers: Layers) -> DataFrame:
+    # Materialised once: every check reads the same scored table.
+    return publish(layers.scoring_repositories, "scoring_repositories")
+
+
+def check_merge_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored repositories with more merged than opened pull requests."""
+    return checks.check_merge_rate(Layers(spark, data_dir).scoring_repositories)
+
+
+def check_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank-one repositories scored below the maximum."""
+    return checks.check_ranking(_scores(Layers(spark, data_dir)))
+
+
+def check_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known active repositories without a score, once per fact row."""
+    layers = Layers(spark, data_dir)
+    return checks.check_completeness(layers.dim_repository, layers.fact_repo_activity, layers.scoring_repositories)
+
+
+def check_score_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored repositories missing from the repository dimension."""
+    layers = Layers(spark, data_dir)
+    return checks.check_relationships(layers.scoring_repositories, "repo_id", layers.dim_repository, "repo_id").select("repo_id")
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 27 declared checks over bronze, silver and gold, one failure count each."""
+    layers = Layers(spark, data_dir)
+    scores = _scores(layers)
+    tables = {
+        **_raw_tables(layers),
+        "stg_repositories": layers.stg_repositories,
+        "stg_commits": layers.stg_commits,
+        "stg_pull_requests": layers.stg_pull_requests,
+        "stg_issues": layers.stg_issues,
+        "dim_repository": layers.dim_repository,
+        "scoring_repositories": scores,
+    }
+    rules = {
+        "chronological_coherence": checks.check_chronology(layers.stg_pull_requests, layers.stg_issues),
+        "merge_rate_coherence": checks.check_merge_rate(scores),
+        "ranking_consistency": checks.check_ranking(scores),
+        "scoring_completeness": checks.check_completeness(layers.dim_repository, layers.fact_repo_activity, scores),
+    }
+    return checks.quality_report(tables, rules)
+
+
+def quarantine_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate every raw row; write clean and set-aside rows; count set-aside rows by reason."""
+    layers = Layers(spark, data_dir)
+    run = new_run_dir(spark, "quarantine_raw_rows")
+    repos = layers.raw.repositories
+    counts = []
+    for name in RAW_TABLES:
+        # One pass per table writes both outcomes: status=clean and status=quarantined.
+        flagged = checks.quarantine_reasons(name, layers.raw.table(name), repos)
+        status = F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantined"))
+        flagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(f"{run}/{name}")
+        stored = flagged.schema.add("status", "string")
+        set_aside = spark.read.schema(stored).parquet(f"{run}/{name}").where(F.col("status") == "quarantined")
+        counts.append(checks.quarantine_counts(set_aside, name))
+    return reduce(DataFrame.unionByName, counts)

@@ -1,0 +1,6 @@
+-- uses: dim_repository, fact_repo_activity, scoring_repositories
+-- Known repositories with activity but no score, once per fact row.
+SELECT f.repo_id
+FROM fact_repo_activity f
+WHERE f.repo_id IN (SELECT repo_id FROM dim_repository)
+  AND f.repo_id NOT IN (SELECT repo_id FROM scoring_repositories WHERE repo_id IS NOT NULL)

@@ -1,0 +1,5 @@
+-- uses: scoring_repositories
+-- Scored repositories with more merged than opened pull requests.
+SELECT repo_id, total_prs_lifetime_lifetime, total_merged_lifetime
+FROM scoring_repositories
+WHERE total_merged_lifetime > total_prs_lifetime_lifetime

@@ -1,0 +1,5 @@
+-- uses: scoring_repositories
+-- Rank-one repositories whose score is below the maximum.
+SELECT repo_id, score_global, repo_rank
+FROM scoring_repositories
+WHERE repo_rank = 1 AND score_global < (SELECT max(score_global) FROM scoring_repositories)

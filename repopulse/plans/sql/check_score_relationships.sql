@@ -1,0 +1,5 @@
+-- uses: scoring_repositories, dim_repository
+-- Scored repositories whose id is missing from the repository dimension.
+SELECT s.repo_id
+FROM scoring_repositories s
+WHERE s.repo_id IS NOT NULL AND s.repo_id NOT IN (SELECT repo_id FROM dim_repository WHERE repo_id IS NOT NULL)

@@ -1,0 +1,31 @@
+-- uses: stg_repositories, stg_commits, stg_pull_requests, stg_issues, dim_repository, fact_repo_activity, scoring_repositories
+-- The 27 declared checks with their failure counts.
+SELECT 'unique:raw_repositories.full_name' AS check_id, (SELECT count(*) FROM (SELECT full_name FROM raw_repositories WHERE full_name IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS failures
+UNION ALL SELECT 'unique:stg_repositories.repo_id', (SELECT count(*) FROM (SELECT repo_id FROM stg_repositories WHERE repo_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+UNION ALL SELECT 'unique:dim_repository.repo_id', (SELECT count(*) FROM (SELECT repo_id FROM dim_repository WHERE repo_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+UNION ALL SELECT 'unique:scoring_repositories.repo_id', (SELECT count(*) FROM (SELECT repo_id FROM scoring_repositories WHERE repo_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+UNION ALL SELECT 'unique:stg_pull_requests.pr_number', (SELECT count(*) FROM (SELECT pr_number FROM stg_pull_requests WHERE pr_number IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+UNION ALL SELECT 'unique:stg_issues.issue_number', (SELECT count(*) FROM (SELECT issue_number FROM stg_issues WHERE issue_number IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+UNION ALL SELECT 'unique:stg_commits.commit_sha', (SELECT count(*) FROM (SELECT commit_sha FROM stg_commits WHERE commit_sha IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+UNION ALL SELECT 'not_null:raw_repositories.full_name', (SELECT count(*) FROM raw_repositories WHERE full_name IS NULL)
+UNION ALL SELECT 'not_null:stg_repositories.repo_id', (SELECT count(*) FROM stg_repositories WHERE repo_id IS NULL)
+UNION ALL SELECT 'not_null:dim_repository.repo_id', (SELECT count(*) FROM dim_repository WHERE repo_id IS NULL)
+UNION ALL SELECT 'not_null:scoring_repositories.repo_id', (SELECT count(*) FROM scoring_repositories WHERE repo_id IS NULL)
+UNION ALL SELECT 'not_null:stg_pull_requests.pr_number', (SELECT count(*) FROM stg_pull_requests WHERE pr_number IS NULL)
+UNION ALL SELECT 'not_null:stg_issues.issue_number', (SELECT count(*) FROM stg_issues WHERE issue_number IS NULL)
+UNION ALL SELECT 'not_null:stg_commits.commit_sha', (SELECT count(*) FROM stg_commits WHERE commit_sha IS NULL)
+UNION ALL SELECT 'not_null:raw_commits.sha', (SELECT count(*) FROM raw_commits WHERE sha IS NULL)
+UNION ALL SELECT 'not_null:raw_pull_requests.pr_number', (SELECT count(*) FROM raw_pull_requests WHERE pr_number IS NULL)
+UNION ALL SELECT 'not_null:raw_issues.issue_number', (SELECT count(*) FROM raw_issues WHERE issue_number IS NULL)
+UNION ALL SELECT 'not_null:stg_pull_requests.repo_id', (SELECT count(*) FROM stg_pull_requests WHERE repo_id IS NULL)
+UNION ALL SELECT 'not_null:stg_commits.day_of_week', (SELECT count(*) FROM stg_commits WHERE day_of_week IS NULL)
+UNION ALL SELECT 'not_null:scoring_repositories.score_global', (SELECT count(*) FROM scoring_repositories WHERE score_global IS NULL)
+UNION ALL SELECT 'not_null:scoring_repositories.repo_rank', (SELECT count(*) FROM scoring_repositories WHERE repo_rank IS NULL)
+UNION ALL SELECT 'accepted_values:stg_commits.day_of_week', (SELECT count(DISTINCT day_of_week) FROM stg_commits WHERE day_of_week IS NOT NULL AND day_of_week NOT IN (0, 1, 2, 3, 4, 5, 6))
+UNION ALL SELECT 'relationships:scoring_repositories.repo_id', (SELECT count(*) FROM scoring_repositories WHERE repo_id IS NOT NULL AND repo_id NOT IN (SELECT repo_id FROM dim_repository WHERE repo_id IS NOT NULL))
+UNION ALL SELECT 'chronological_coherence', (SELECT count(*) FROM (
+    SELECT pr_number FROM stg_pull_requests WHERE closed_at IS NOT NULL AND closed_at <= created_at
+    UNION ALL SELECT issue_number FROM stg_issues WHERE closed_at IS NOT NULL AND closed_at <= created_at))
+UNION ALL SELECT 'merge_rate_coherence', (SELECT count(*) FROM scoring_repositories WHERE total_merged_lifetime > total_prs_lifetime_lifetime)
+UNION ALL SELECT 'ranking_consistency', (SELECT count(*) FROM scoring_repositories WHERE repo_rank = 1 AND score_global < (SELECT max(score_global) FROM scoring_repositories))
+UNION ALL SELECT 'scoring_completeness', (SELECT count(*) FROM fact_repo_activity WHERE repo_id IN (SELECT repo_id FROM dim_repository) AND repo_id NOT IN (SELECT repo_id FROM scoring_repositories WHERE repo_id IS NOT NULL))
