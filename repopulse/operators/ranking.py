@@ -92,3 +92,33 @@ def rank_desc(df: DataFrame, value: str, out: str, groups: list[str] | None = No
 def top_by_rank(df: DataFrame, value: str, out: str, k: int, groups: list[str] | None = None) -> DataFrame:
     """Rows whose descending rank within their group is at most ``k`` (ties at the edge kept)."""
     return rank_desc(df, value, out, groups).where(F.col(out) <= k)
+
+
+def running_sum(df: DataFrame, order: list[Column], groups: list[str], weight: str, out: str, partitions: int | None = None) -> DataFrame:
+    """Add ``out`` = sum of ``weight`` over the rows of the same group up to and including this one.
+
+    A segmented prefix sum that stays balanced when one group holds a large
+    share of the rows: rows are range-partitioned on ``groups + order`` (a hot
+    group spans several partitions), summed locally per (partition, group),
+    and each partition's slice of a group adds the totals of the same group
+    in earlier partitions, taken from a table with one row per (partition,
+    group).  ``order`` must make the order total.
+    """
+    spark = df.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(g) for g in groups] + list(order)
+    tagged = (
+        df.repartitionByRange(parts, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint()
+    )
+    local = Window.partitionBy("_part", *groups).orderBy("_mid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = tagged.withColumn("_local", F.sum(weight).over(local))
+    totals = tagged.groupBy("_part", *groups).agg(F.sum(weight).alias("_t"))
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", *groups, F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_before"))
+    return summed.join(offsets, ["_part", *groups]).withColumn(out, F.col("_before") + F.col("_local")).drop(
+        "_part", "_mid", "_local", "_before"
+    )

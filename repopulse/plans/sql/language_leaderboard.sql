@@ -1,0 +1,6 @@
+-- uses: scoring_repositories
+-- Top ten scored repositories within each language.
+SELECT * FROM (
+    SELECT language, repo_id, score_global, rank() OVER (PARTITION BY language ORDER BY score_global DESC) AS language_rank
+    FROM scoring_repositories
+) WHERE language_rank <= 10

@@ -1,0 +1,6 @@
+-- uses: _scores_over_time
+-- Rank change between 2024-01-02 and 2024-01-30.
+WITH b AS (SELECT repo_id, repo_rank FROM _scores_over_time WHERE as_of = DATE '2024-01-02'),
+a AS (SELECT repo_id, repo_rank FROM _scores_over_time WHERE as_of = DATE '2024-01-30')
+SELECT coalesce(b.repo_id, a.repo_id) AS repo_id, b.repo_rank AS rank_before, a.repo_rank AS rank_after, b.repo_rank - a.repo_rank AS rank_change
+FROM b FULL OUTER JOIN a ON a.repo_id = b.repo_id

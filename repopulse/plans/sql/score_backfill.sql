@@ -1,0 +1,3 @@
+-- uses: _scores_over_time
+-- Weekly scores and ranks over the last quarter.
+SELECT * FROM _scores_over_time WHERE as_of IN (SELECT CAST(d AS DATE) FROM range(DATE '2023-11-07', DATE '2024-01-31', INTERVAL 7 DAY) t(d))

@@ -1,0 +1,7 @@
+-- uses: fact_repo_activity
+-- Weekly activity per repository (weeks start on Monday).
+SELECT repo_id, CAST(date_trunc('week', activity_date) AS DATE) AS week_start,
+       CAST(sum(commits_count) AS BIGINT) AS commits, CAST(sum(prs_opened) AS BIGINT) AS prs_opened,
+       CAST(sum(prs_merged) AS BIGINT) AS prs_merged, CAST(sum(issues_opened) AS BIGINT) AS issues_opened,
+       CAST(sum(issues_closed) AS BIGINT) AS issues_closed, count(*) AS active_days
+FROM fact_repo_activity GROUP BY 1, 2
