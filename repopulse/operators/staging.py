@@ -90,10 +90,11 @@ def stg_pull_requests(raw_pull_requests: DataFrame) -> DataFrame:
     )
 
 
-def stg_issues(raw_issues: DataFrame) -> DataFrame:
+def stg_issues(raw_issues: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Real issues (``is_pull_request`` false, NULL dropped) with a number, typed.
 
-    Adds hours from creation to closing; title, state and labels are dropped.
+    Adds hours from creation to closing; title, state and labels are dropped
+    (``keep`` names raw columns to carry along after the standard ones).
     """
     kept = raw_issues.where((F.col("is_pull_request") == F.lit(False)) & F.col("issue_number").isNotNull())
     return kept.select(
@@ -105,4 +106,5 @@ def stg_issues(raw_issues: DataFrame) -> DataFrame:
         "closed_at",
         "is_pull_request",
         hours_between(F.col("created_at"), F.col("closed_at")).alias("time_to_close_hours"),
+        *(keep or []),
     )
