@@ -6,6 +6,7 @@ from repopulse.functions.timecols import (
     export_date,
     hours_between,
     month_start,
+    utc_instant,
     week_start,
     weekday_sunday0,
 )
@@ -20,6 +21,7 @@ __all__ = [
     "hours_between",
     "month_start",
     "normalise_label",
+    "utc_instant",
     "week_start",
     "weekday_sunday0",
 ]

@@ -54,3 +54,13 @@ def export_date(file_name: Column) -> Column:
     """The date an export file was taken, read from its ``_YYYYMMDD`` suffix."""
     digits = F.regexp_extract(file_name, r"(\d{8})\.[A-Za-z]+$", 1)
     return F.when(digits != "", F.to_date(digits, "yyyyMMdd"))
+
+
+def utc_instant(ts_ntz: Column) -> Column:
+    """The instant a UTC wall-clock ``timestamp_ntz`` denotes, as a ``timestamp``.
+
+    Built from calendar fields, so it does not depend on the session time
+    zone; streaming watermarks need such an event time.
+    """
+    seconds = F.unix_date(F.to_date(ts_ntz)).cast("long") * 86400 + F.hour(ts_ntz) * 3600 + F.minute(ts_ntz) * 60 + F.second(ts_ntz)
+    return F.timestamp_micros(seconds * 1_000_000 + F.date_format(ts_ntz, "SSSSSS").cast("long"))
