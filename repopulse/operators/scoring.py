@@ -133,7 +133,13 @@ def rank_by_score(df: DataFrame, score: str = "score_global", groups: list[str]
 
 
 def score(base: DataFrame, n: int = 10, weights: tuple[float, ...] = DEFAULT_WEIGHTS, groups: list[str] | None = None) -> DataFrame:
-    """Deciles, sub-scores, global score and rank for a table of base metrics."""
+    """Deciles, sub-scores, global score and rank for a table of base metrics.
+
+    The base table (one row per repository, or per date and repository) is
+    checkpointed first: the decile sort, the histogram of scores and the
+    final joins all read it, so the activity aggregation upstream runs once.
+    """
+    base = base.checkpoint()
     return (
         base.transform(lambda d: decile_ranks(d, n, groups))
         .transform(lambda d: sub_scores(d, n))
