@@ -11,19 +11,23 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def pick_row(df: DataFrame, keys: list[str], order: Column, latest: bool = True) -> DataFrame:
     """One row per key: the row with the largest (or smallest) ``order`` value.
 
-    Rows tied on ``order`` are resolved arbitrarily; callers put enough
-    columns into ``order`` to make the choice deterministic where it matters.
+    Rows tied on ``order`` are told apart by their remaining scalar columns
+    in schema order (NULL lowest), so reruns and partitionings pick the same
+    row.
     """
     rest = [c for c in df.columns if c not in keys]
+    scalar = [c for c in rest if not isinstance(df.schema[c].dataType, (T.ArrayType, T.MapType, T.StructType))]
+    full_order = F.struct(order.alias("_o"), *[F.col(c) for c in scalar])
     pick = F.max_by if latest else F.min_by
     return (
         df.groupBy(*keys)
-        .agg(pick(F.struct(*rest), order).alias("_row"))
+        .agg(pick(F.struct(*rest), full_order).alias("_row"))
         .select(*keys, "_row.*")
         .select(*df.columns)
     )

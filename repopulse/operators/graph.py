@@ -43,34 +43,56 @@ def repo_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     return labels.join(sizes, "label").select("repo_full_name", F.col("label").alias("component_id"), "component_size")
 
 
-def weighted_pagerank(commits: DataFrame, damping: float = 0.85, tol: float = 1e-12, rounds_per_check: int = 10, max_rounds: int = 500) -> DataFrame:
+def weighted_pagerank(commits: DataFrame, damping: float = 0.85, tol: float = 1e-10, sweeps_per_check: int = 10, max_sweeps: int = 500) -> DataFrame:
     """PageRank over the undirected author-repository graph weighted by commit counts.
 
-    r(v) = (1 - d) / V + d * sum over neighbours u of r(u) * w(u, v) / W(u),
-    iterated from the uniform vector until the total change over a check
-    interval falls below ``tol``.  Every node has an edge, so ranks sum to 1.
+    The fixed point of r(v) = (1 - d) / V + d * sum over neighbours u of
+    r(u) * w(u, v) / W(u).  The graph is bipartite, so each sweep updates the
+    logins from the repositories and then the repositories from the new
+    logins (Gauss-Seidel order): the same fixed point, reached in about half
+    the rounds of updating both sides at once.  Every node has an edge, so
+    the ranks sum to 1.  State is checkpointed every ``sweeps_per_check``
+    sweeps, when the total change is compared with ``tol``.
     """
     w = commits.where(F.col("author_login").isNotNull()).groupBy("author_login", "repo_full_name").agg(F.count(F.lit(1)).cast("double").alias("w"))
-    login = F.concat(F.lit("login\u0000"), F.col("author_login"))
-    repo = F.concat(F.lit("repo\u0000"), F.col("repo_full_name"))
-    arcs = w.select(login.alias("src"), repo.alias("dst"), "w").unionByName(w.select(repo.alias("src"), login.alias("dst"), "w"))
-    out_w = arcs.groupBy(F.col("src").alias("_node")).agg(F.sum("w").alias("_total"))
-    arcs = arcs.join(out_w, arcs["src"] == out_w["_node"]).select("src", "dst", (arcs["w"] / out_w["_total"]).alias("p")).checkpoint()
-    nodes = arcs.select(F.col("src").alias("node")).distinct().checkpoint()
-    v = nodes.count()
-    ranks = nodes.withColumn("rank", F.lit(1.0 / v))
+    login_total = w.groupBy("author_login").agg(F.sum("w").alias("_lt"))
+    repo_total = w.groupBy("repo_full_name").agg(F.sum("w").alias("_rt"))
+    # Share of each node's weight that flows along each edge, in both directions.
+    arcs = (
+        w.join(login_total, "author_login").join(repo_total, "repo_full_name")
+        .select("author_login", "repo_full_name", (F.col("w") / F.col("_lt")).alias("p_login"), (F.col("w") / F.col("_rt")).alias("p_repo"))
+    )
+    # Two copies of the edge list, hash-partitioned by each side's key and
+    # checkpointed with that partitioning, so the joins of every sweep read
+    # them in place and shuffle only the (small) rank tables.
+    parts = int(commits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_repo = arcs.repartition(parts, "repo_full_name").checkpoint()
+    by_login = arcs.repartition(parts, "author_login").checkpoint()
+    arcs = by_repo
+    logins = arcs.select("author_login").distinct()
+    repos = arcs.select("repo_full_name").distinct()
+    v = logins.count() + repos.count()
+    teleport = F.lit((1.0 - damping) / v)
+    login_r = logins.withColumn("rl", F.lit(1.0 / v))
+    repo_r = repos.withColumn("rr", F.lit(1.0 / v))
     done = 0
-    while done < max_rounds:
-        prev = ranks
-        for _ in range(rounds_per_check):
-            flow = arcs.join(ranks.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
-            ranks = nodes.join(flow.withColumnRenamed("dst", "node"), "node", "left").select(
-                "node", (F.lit((1.0 - damping) / v) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank")
+    while done < max_sweeps:
+        prev_l, prev_r = login_r, repo_r
+        for _ in range(sweeps_per_check):
+            login_r = by_repo.join(repo_r, "repo_full_name").groupBy("author_login").agg(
+                (teleport + F.lit(damping) * F.sum(F.col("rr") * F.col("p_repo"))).alias("rl")
             )
-        ranks = ranks.checkpoint()
-        done += rounds_per_check
-        change = prev.join(ranks.withColumnRenamed("rank", "_new"), "node").select(F.sum(F.abs(F.col("rank") - F.col("_new")))).first()[0]
+            repo_r = by_login.join(login_r, "author_login").groupBy("repo_full_name").agg(
+                (teleport + F.lit(damping) * F.sum(F.col("rl") * F.col("p_login"))).alias("rr")
+            )
+        login_r, repo_r = login_r.checkpoint(), repo_r.checkpoint()
+        done += sweeps_per_check
+        change = (
+            prev_l.join(login_r.withColumnRenamed("rl", "_n"), "author_login").select(F.sum(F.abs(F.col("rl") - F.col("_n")))).first()[0]
+            + prev_r.join(repo_r.withColumnRenamed("rr", "_n"), "repo_full_name").select(F.sum(F.abs(F.col("rr") - F.col("_n")))).first()[0]
+        )
         if change < tol:
             break
-    parts = F.split(F.col("node"), "\u0000", 2)
-    return ranks.select(parts[0].alias("node_type"), parts[1].alias("node_id"), "rank")
+    return login_r.select(F.lit("login").alias("node_type"), F.col("author_login").alias("node_id"), F.col("rl").alias("rank")).unionByName(
+        repo_r.select(F.lit("repo").alias("node_type"), F.col("repo_full_name").alias("node_id"), F.col("rr").alias("rank"))
+    )

@@ -8,7 +8,7 @@ WITH s AS (
     SELECT * FROM s WHERE strptime(regexp_extract(export_file, '(\d{8})\.csv$', 1), '%Y%m%d') <= TIMESTAMP '2023-10-30'
 ), n AS (
     SELECT * EXCLUDE (rn) FROM (
-        SELECT *, row_number() OVER (PARTITION BY repo_id, issue_number ORDER BY updated_at DESC, export_file DESC, lbl DESC) AS rn
+        SELECT *, row_number() OVER (PARTITION BY repo_id, issue_number ORDER BY updated_at DESC, export_file DESC, lbl DESC NULLS LAST, comments DESC NULLS LAST, created_at DESC NULLS LAST, closed_at DESC NULLS LAST, is_pull_request DESC NULLS LAST) AS rn
         FROM s WHERE updated_at > (SELECT max(updated_at) FROM a)
     ) WHERE rn = 1
 )
