@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from repopulse.sources.workspace import checkpointed
 
 
 def author_repo_edges(commits: DataFrame) -> DataFrame:
@@ -25,14 +26,14 @@ def repo_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     their authors, until no label changes.  The label is the smallest
     repository name in the component.
     """
-    edges = edges.checkpoint()
-    labels = edges.select("repo_full_name").distinct().withColumn("label", F.col("repo_full_name")).checkpoint()
+    edges = checkpointed(edges)
+    labels = checkpointed(edges.select("repo_full_name").distinct().withColumn("label", F.col("repo_full_name")))
     for _ in range(max_rounds):
         by_author = edges.join(labels, "repo_full_name").groupBy("author_login").agg(F.min("label").alias("label"))
         offered = edges.join(by_author, "author_login").groupBy("repo_full_name").agg(F.min("label").alias("offer"))
-        nxt = labels.join(offered, "repo_full_name", "left").select(
+        nxt = checkpointed(labels.join(offered, "repo_full_name", "left").select(
             "repo_full_name", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("_moved")
-        ).checkpoint()
+        ))
         moved = nxt.where("_moved").count()
         labels = nxt.drop("_moved")
         if moved == 0:
@@ -66,8 +67,8 @@ def weighted_pagerank(commits: DataFrame, damping: float = 0.85, tol: float = 1e
     # checkpointed with that partitioning, so the joins of every sweep read
     # them in place and shuffle only the (small) rank tables.
     parts = int(commits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_repo = arcs.repartition(parts, "repo_full_name").checkpoint()
-    by_login = arcs.repartition(parts, "author_login").checkpoint()
+    by_repo = checkpointed(arcs.repartition(parts, "repo_full_name"))
+    by_login = checkpointed(arcs.repartition(parts, "author_login"))
     arcs = by_repo
     logins = arcs.select("author_login").distinct()
     repos = arcs.select("repo_full_name").distinct()
@@ -85,7 +86,7 @@ def weighted_pagerank(commits: DataFrame, damping: float = 0.85, tol: float = 1e
             repo_r = by_login.join(login_r, "author_login").groupBy("repo_full_name").agg(
                 (teleport + F.lit(damping) * F.sum(F.col("rl") * F.col("p_login"))).alias("rr")
             )
-        login_r, repo_r = login_r.checkpoint(), repo_r.checkpoint()
+        login_r, repo_r = checkpointed(login_r), checkpointed(repo_r)
         done += sweeps_per_check
         change = (
             prev_l.join(login_r.withColumnRenamed("rl", "_n"), "author_login").select(F.sum(F.abs(F.col("rl") - F.col("_n")))).first()[0]

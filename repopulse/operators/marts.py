@@ -131,6 +131,26 @@ def daily_issues_closed(stg_iss: DataFrame) -> DataFrame:
     )
 
 
+def daily_issues(opened: DataFrame, closed: DataFrame) -> DataFrame:
+    """Issues opened and closed per repository and day, aligned: missing counts are 0, a missing mean stays NULL."""
+    keys = ["repo_id", "activity_date"]
+    return opened.join(closed, keys, "full_outer").select(
+        *keys,
+        F.coalesce("issues_opened", F.lit(0)).alias("issues_opened"),
+        F.coalesce("issues_closed", F.lit(0)).alias("issues_closed"),
+        "avg_issue_close_hours",
+    )
+
+
+def activity_dates(*daily: DataFrame) -> DataFrame:
+    """Distinct (repo_id, activity_date) pairs with any activity in the given daily tables."""
+    keys = [d.select("repo_id", "activity_date") for d in daily]
+    stacked = keys[0]
+    for k in keys[1:]:
+        stacked = stacked.unionByName(k)
+    return stacked.distinct()
+
+
 _FACT_COUNTS = ["commits_count", "unique_committers", "prs_opened", "prs_merged", "issues_opened", "issues_closed"]
 _FACT_MEANS = ["avg_pr_close_hours", "avg_issue_close_hours"]
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from repopulse.sources.workspace import checkpointed
 
 
 def with_positions(df: DataFrame, order: list[Column], groups: list[str] | None = None, partitions: int | None = None) -> DataFrame:
@@ -30,12 +31,11 @@ def with_positions(df: DataFrame, order: list[Column], groups: list[str] | None
     groups = list(groups or [])
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in groups] + list(order)
-    tagged = (
+    tagged = checkpointed(
         df.repartitionByRange(parts, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint()
     )
     stats = tagged.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_start"))
     by_part = Window.partitionBy(*groups).orderBy("_part")
@@ -107,12 +107,11 @@ def running_sum(df: DataFrame, order: list[Column], groups: list[str], weight: s
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in groups] + list(order)
-    tagged = (
+    tagged = checkpointed(
         df.repartitionByRange(parts, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint()
     )
     local = Window.partitionBy("_part", *groups).orderBy("_mid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     summed = tagged.withColumn("_local", F.sum(weight).over(local))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from repopulse import DEFAULT_AS_OF
 from repopulse.functions import as_date
 from repopulse.operators.ranking import ntile_of_position, rank_desc, with_positions
+from repopulse.sources.workspace import checkpointed
 
 DIM_COLUMNS = [
     "repo_id", "repo_name", "owner_login", "description", "language", "license_name", "stars_count",
@@ -139,7 +140,7 @@ def score(base: DataFrame, n: int = 10, weights: tuple[float, ...] = DEFAULT_WEI
     checkpointed first: the decile sort, the histogram of scores and the
     final joins all read it, so the activity aggregation upstream runs once.
     """
-    base = base.checkpoint()
+    base = checkpointed(base)
     return (
         base.transform(lambda d: decile_ranks(d, n, groups))
         .transform(lambda d: sub_scores(d, n))

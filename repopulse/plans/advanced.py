@@ -20,7 +20,7 @@ def approx_close_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_top_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authors with at least about 1% of all authored commits."""
-    return approx.heavy_hitter_authors(Layers(spark, data_dir).commits)
+    return approx.heavy_hitter_authors(Layers(spark, data_dir).commit_events)
 
 
 def approx_scoring_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,4 +38,4 @@ def contributor_repo_components(spark: SparkSession, data_dir: str) -> DataFrame
 
 def contributor_repo_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted PageRank of authors and repositories."""
-    return graph.weighted_pagerank(Layers(spark, data_dir).commits)
+    return graph.weighted_pagerank(Layers(spark, data_dir).commit_events)

@@ -42,7 +42,7 @@ def pr_state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def pr_commit_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per closed pull request: its author's commits in the repository while it was open."""
     layers = Layers(spark, data_dir)
-    return activity.pr_commit_window(layers.pull_requests, layers.commits)
+    return activity.pr_commit_window(layers.pull_requests, layers.commit_events)
 
 
 def issue_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,37 +57,37 @@ def issue_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_7d_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commits per repository and active day, and over the seven days ending that day."""
-    return activity.rolling_7d_commits(Layers(spark, data_dir).commits)
+    return activity.rolling_7d_commits(Layers(spark, data_dir).commit_events)
 
 
 def commit_spike_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repository days with commits far above the trailing four-week level."""
-    return activity.commit_spike_detection(Layers(spark, data_dir).commits, ACTIVITY_START, AS_OF)
+    return activity.commit_spike_detection(Layers(spark, data_dir).commit_events, ACTIVITY_START, AS_OF)
 
 
 def top_committers_per_repo(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most active commit authors of each repository."""
-    return activity.top_committers_per_repo(Layers(spark, data_dir).commits)
+    return activity.top_committers_per_repo(Layers(spark, data_dir).commit_events)
 
 
 def repo_bus_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fewest authors holding half of each repository's commits, and its top author."""
-    return activity.repo_bus_factor(Layers(spark, data_dir).commits)
+    return activity.repo_bus_factor(Layers(spark, data_dir).commit_events)
 
 
 def first_time_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authors whose first commit to a repository falls in the last 30 days."""
-    return activity.first_time_contributors(Layers(spark, data_dir).commits, RECENT_START)
+    return activity.first_time_contributors(Layers(spark, data_dir).commit_events, RECENT_START)
 
 
 def bot_activity_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each repository's commits authored by bot accounts."""
-    return activity.bot_activity_share(Layers(spark, data_dir).commits)
+    return activity.bot_activity_share(Layers(spark, data_dir).commit_events)
 
 
 def commit_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commits by weekday and hour of authoring."""
-    return activity.commit_hour_heatmap(Layers(spark, data_dir).commits)
+    return activity.commit_hour_heatmap(Layers(spark, data_dir).commit_events)
 
 
 def commit_type_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,36 +98,36 @@ def commit_type_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_commit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export file: commits older than everything loaded before, which a high-water mark skips."""
     layers = Layers(spark, data_dir)
-    return activity.late_commit_report(layers.raw.commits, layers.commits)
+    return activity.late_commit_report(layers.raw.commits, layers.commit_events)
 
 
 def contributor_monthly_active(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct active contributors per month."""
     layers = Layers(spark, data_dir)
-    return activity.contributor_monthly_active(layers.commits, layers.pull_requests)
+    return activity.contributor_monthly_active(layers.commit_events, layers.pull_requests)
 
 
 def contributor_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly retention of commit authors by first-commit month."""
-    return activity.contributor_retention_cohorts(Layers(spark, data_dir).commits)
+    return activity.contributor_retention_cohorts(Layers(spark, data_dir).commit_events)
 
 
 def activity_rollup_language_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commits by language and month with subtotals and a grand total."""
     layers = Layers(spark, data_dir)
-    return activity.activity_rollup_language_month(layers.current_repositories, layers.commits)
+    return activity.activity_rollup_language_month(layers.current_repositories, layers.commit_events)
 
 
 def owner_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per owner: repositories, archived ones, stars and recently active ones."""
     layers = Layers(spark, data_dir)
-    return activity.owner_summary(layers.current_repositories, layers.commits, RECENT_START)
+    return activity.owner_summary(layers.current_repositories, layers.commit_events, RECENT_START)
 
 
 def stale_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unarchived repositories without a commit in the last 90 days."""
     layers = Layers(spark, data_dir)
-    return activity.stale_repositories(layers.current_repositories, layers.commits, QUARTER_START)
+    return activity.stale_repositories(layers.current_repositories, layers.commit_events, QUARTER_START)
 
 
 def orphan_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repopulse.operators import checks, dedup, marts
+from repopulse.operators import checks, dedup, marts, scoring
 from repopulse.plans.silver import Layers
 from repopulse.sources.raw import RAW_TABLES
 from repopulse.sources.workspace import new_run_dir, publish, write_parquet
@@ -166,3 +166,14 @@ def quarantine_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         set_aside = spark.read.schema(stored).parquet(f"{run}/{name}").where(F.col("status") == "quarantined")
         counts.append(checks.quarantine_counts(set_aside, name))
     return reduce(DataFrame.unionByName, counts)
+
+
+def daily_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits and distinct committers per repository and committer date."""
+    return marts.daily_commits(Layers(spark, data_dir).stg_commits)
+
+
+def recent_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repository in the daily fact: 30-day sums and mean close time, and lifetime totals."""
+    layers = Layers(spark, data_dir)
+    return scoring.recent_activity(layers.fact_repo_activity, layers.as_of)

@@ -134,5 +134,5 @@ def commits_by_language_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly commits by the language their repository declared at commit time."""
     layers = Layers(spark, data_dir)
     snap = publish(history.snapshot_history(layers.raw.repositories), "commits_by_language_as_of", "snap_repositories")
-    tagged = history.language_at_commit(layers.commits, snap)
+    tagged = history.language_at_commit(layers.commit_events, snap)
     return tagged.groupBy("language", F.trunc("author_date", "month").alias("month")).agg(F.count(F.lit(1)).alias("commits"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repopulse.operators import models
 from repopulse.plans.silver import Layers
+from repopulse.sources.workspace import checkpointed
 
 #: Pull requests opened before this day train the merge model; later ones test it.
 MERGE_SPLIT = date(2023, 12, 1)
@@ -23,7 +24,7 @@ def repo_activity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def pr_merge_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge probability of each open pull request from history known when it opened."""
     layers = Layers(spark, data_dir)
-    features = models.merge_features(layers.pull_requests, layers.commits, layers.current_repositories).checkpoint()
+    features = checkpointed(models.merge_features(layers.pull_requests, layers.commit_events, layers.current_repositories))
     model, _ = models.train_merge_classifier(features, MERGE_SPLIT)
     return models.score_open_prs(model, features)
 
@@ -31,7 +32,7 @@ def pr_merge_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def issue_close_time_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected hours to close for each open issue."""
     layers = Layers(spark, data_dir)
-    features = models.issue_features(layers.issues, layers.current_repositories, layers.fact_repo_activity, layers.as_of).checkpoint()
+    features = checkpointed(models.issue_features(layers.issues, layers.current_repositories, layers.fact_repo_activity, layers.as_of))
     model, _ = models.train_close_time_regressor(features)
     return models.predict_open_issue_hours(model, features)
 
@@ -39,4 +40,4 @@ def issue_close_time_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_commit_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily commits per active repository for the two weeks after as_of."""
     layers = Layers(spark, data_dir)
-    return models.forecast_daily_commits(layers.commits, layers.as_of)
+    return models.forecast_daily_commits(layers.commit_events, layers.as_of)

@@ -34,6 +34,16 @@ class Layers:
         """Distinct commits: one per (repo_full_name, sha) from its earliest export."""
         return dedup.distinct_commits(self.raw.commits)
 
+    @cached_property
+    def commit_events(self) -> DataFrame:
+        """Distinct commits without their message, for reports that never read it.
+
+        The message is the last tie-break of the row choice, so every other
+        column equals that of :attr:`commits`, and the scan skips the largest
+        column.
+        """
+        return dedup.distinct_commits(self.raw.commits.drop("message"))
+
     @cached_property
     def pull_requests(self) -> DataFrame:
         """Latest state of each pull request."""

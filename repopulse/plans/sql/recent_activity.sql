@@ -1,0 +1,14 @@
+-- uses: fact_repo_activity
+-- Per repository: sums over the 30-day window from 2023-12-31 and lifetime totals.
+SELECT
+    repo_id,
+    CAST(sum(CASE WHEN activity_date >= DATE '2023-12-31' THEN commits_count ELSE 0 END) AS BIGINT) AS commits_30d,
+    CAST(sum(CASE WHEN activity_date >= DATE '2023-12-31' THEN prs_merged ELSE 0 END) AS BIGINT) AS prs_merged_30d,
+    CAST(sum(CASE WHEN activity_date >= DATE '2023-12-31' THEN unique_committers ELSE 0 END) AS BIGINT) AS unique_committers_30d,
+    avg(CASE WHEN activity_date >= DATE '2023-12-31' THEN avg_pr_close_hours END) AS avg_pr_close_hours_30d,
+    CAST(sum(prs_opened) AS BIGINT) AS total_prs_lifetime_lifetime,
+    CAST(sum(prs_merged) AS BIGINT) AS total_merged_lifetime,
+    CAST(sum(issues_opened) AS BIGINT) AS total_issues_lifetime,
+    CAST(sum(issues_closed) AS BIGINT) AS total_issues_closed_lifetime
+FROM fact_repo_activity
+GROUP BY repo_id

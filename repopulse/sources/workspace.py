@@ -53,3 +53,19 @@ def publish(df: DataFrame, job: str, table: str | None = None) -> DataFrame:
     """
     path = f"{new_run_dir(df.sparkSession, job)}/{table or job}"
     return write_parquet(df, path)
+
+
+def materialize(df: DataFrame, layer: str, name: str, kind: str = "table") -> DataFrame:
+    """Publish a model in its layer: a temporary view ``<layer>_<name>`` or a table rebuilt in the workspace."""
+    if kind == "view":
+        df.createOrReplaceTempView(f"{layer}_{name}")
+        return df
+    if kind != "table":
+        raise ValueError(f"unknown materialization {kind!r}")
+    return publish(df, layer, name)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the workspace's checkpoint folder (resolved first if the session has none)."""
+    workspace_root(df.sparkSession)
+    return df.checkpoint()
