@@ -34,20 +34,29 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._known: list[Row] | None = None
 
     @property
     def _manifest_path(self) -> str:
         return f"{self.path}/_manifest"
 
-    def versions(self) -> list[Row]:
-        """Committed versions, oldest first (one small row per commit)."""
+    def versions(self, refresh: bool = False) -> list[Row]:
+        """Committed versions, oldest first (one small row per commit).
+
+        The manifest is read once per object and then kept up to date by
+        :meth:`commit`; a table has one writer at a time.
+        """
+        if self._known is not None and not refresh:
+            return list(self._known)
         try:
             rows = self.spark.read.schema(_MANIFEST).json(self._manifest_path).collect()
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return []
-            raise
-        return sorted(rows, key=lambda r: r.version)
+                rows = []
+            else:
+                raise
+        self._known = sorted(rows, key=lambda r: r.version)
+        return list(self._known)
 
     def head(self) -> Row | None:
         found = self.versions()
@@ -99,4 +108,5 @@ class VersionedTable:
             schema_json=json.dumps(df.schema.jsonValue()),
         )
         self.spark.createDataFrame([row], _MANIFEST).coalesce(1).write.mode("append").json(self._manifest_path)
+        self._known = [*found, row]
         return row

@@ -173,7 +173,7 @@ def stream_repository_snapshot(spark: SparkSession, paths: StreamPaths, schema:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         run_id = f"batch-{batch_id:08d}"
-        if any(v.run_id == run_id for v in table.versions()) or batch.isEmpty():
+        if any(v.run_id == run_id for v in table.versions()):
             return
         table.commit(history.apply_snapshot(table.read(), batch), "replace", run_id)
 
