@@ -15,7 +15,6 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from repopulse import DEFAULT_AS_OF
 from repopulse.functions import as_date, commit_type, hours_between, month_start, normalise_label, week_start
 from repopulse.operators.ranking import rank_desc, running_sum
 

@@ -70,8 +70,9 @@ def date_spine(spark: SparkSession, as_of: date | str = DEFAULT_AS_OF, years: in
 def dim_date(spine: DataFrame, true_weekday: bool = False) -> DataFrame:
     """Calendar attributes per day, keyed by the YYYYMMDD ``date_id``.
 
-    ``day_of_week`` holds the day of the month unless ``true_weekday`` is set,
-    as the original calendar did; ``is_weekend`` is right either way.
+    ``day_of_week`` holds the day of the month (the calendar's historical
+    meaning of that column) unless ``true_weekday`` is set; ``is_weekend`` is
+    right either way.
     """
     d = F.col("full_date")
     dow = (F.dayofweek(d) - 1) if true_weekday else F.dayofmonth(d)

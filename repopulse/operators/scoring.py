@@ -4,8 +4,7 @@ Each repository gets four deciles over all scored repositories: recent
 commits, merged pull requests and committer-days ascending, and mean pull
 request close time descending (faster is better).  Ties are broken by
 ``repo_id`` so the result is reproducible, NULLs sort last, and a repository
-without a closed recent pull request therefore gets the best reaction decile,
-as in the original model.  Deciles become sub-scores ``(d - 1) * 100 / 9``;
+without a closed recent pull request therefore gets the best reaction decile.  Deciles become sub-scores ``(d - 1) * 100 / 9``;
 the global score weighs the four equally.  Stars, forks and the two ratios are
 carried along but do not affect the score.
 """
