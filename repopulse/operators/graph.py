@@ -44,7 +44,7 @@ def repo_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     return labels.join(sizes, "label").select("repo_full_name", F.col("label").alias("component_id"), "component_size")
 
 
-def weighted_pagerank(commits: DataFrame, damping: float = 0.85, tol: float = 1e-10, sweeps_per_check: int = 10, max_sweeps: int = 500) -> DataFrame:
+def weighted_pagerank(commits: DataFrame, damping: float = 0.85, tol: float = 1e-10, sweeps_per_check: int = 5, max_sweeps: int = 500) -> DataFrame:
     """PageRank over the undirected author-repository graph weighted by commit counts.
 
     The fixed point of r(v) = (1 - d) / V + d * sum over neighbours u of
@@ -52,8 +52,9 @@ def weighted_pagerank(commits: DataFrame, damping: float = 0.85, tol: float = 1e
     logins from the repositories and then the repositories from the new
     logins (Gauss-Seidel order): the same fixed point, reached in about half
     the rounds of updating both sides at once.  Every node has an edge, so
-    the ranks sum to 1.  State is checkpointed every ``sweeps_per_check``
-    sweeps, when the total change is compared with ``tol``.
+    the ranks sum to 1.  Ranks are checkpointed after every sweep, which keeps
+    each round's plan shallow; every ``sweeps_per_check`` sweeps the total
+    change is compared with ``tol``.
     """
     w = commits.where(F.col("author_login").isNotNull()).groupBy("author_login", "repo_full_name").agg(F.count(F.lit(1)).cast("double").alias("w"))
     login_total = w.groupBy("author_login").agg(F.sum("w").alias("_lt"))
@@ -74,19 +75,21 @@ def weighted_pagerank(commits: DataFrame, damping: float = 0.85, tol: float = 1e
     repos = arcs.select("repo_full_name").distinct()
     v = logins.count() + repos.count()
     teleport = F.lit((1.0 - damping) / v)
-    login_r = logins.withColumn("rl", F.lit(1.0 / v))
-    repo_r = repos.withColumn("rr", F.lit(1.0 / v))
+    # Start from the weighted degree share, the walk's stationary distribution
+    # without teleports, which lies close to the fixed point.
+    total = w.select(F.sum("w")).first()[0] * 2.0
+    login_r = login_total.select("author_login", (F.col("_lt") / total).alias("rl"))
+    repo_r = repo_total.select("repo_full_name", (F.col("_rt") / total).alias("rr"))
     done = 0
     while done < max_sweeps:
         prev_l, prev_r = login_r, repo_r
         for _ in range(sweeps_per_check):
-            login_r = by_repo.join(repo_r, "repo_full_name").groupBy("author_login").agg(
+            login_r = checkpointed(by_repo.join(repo_r, "repo_full_name").groupBy("author_login").agg(
                 (teleport + F.lit(damping) * F.sum(F.col("rr") * F.col("p_repo"))).alias("rl")
-            )
-            repo_r = by_login.join(login_r, "author_login").groupBy("repo_full_name").agg(
+            ))
+            repo_r = checkpointed(by_login.join(login_r, "author_login").groupBy("repo_full_name").agg(
                 (teleport + F.lit(damping) * F.sum(F.col("rl") * F.col("p_login"))).alias("rr")
-            )
-        login_r, repo_r = checkpointed(login_r), checkpointed(repo_r)
+            ))
         done += sweeps_per_check
         change = (
             prev_l.join(login_r.withColumnRenamed("rl", "_n"), "author_login").select(F.sum(F.abs(F.col("rl") - F.col("_n")))).first()[0]
