@@ -116,11 +116,27 @@ def _not_null_counts(table: str, df: DataFrame, cols: list[str]) -> list[DataFra
     return [wide.select(stacked.alias("s")).select("s.check_id", F.col("s.failures").cast("long").alias("failures"))]
 
 
+def _unique_and_not_null(table: str, df: DataFrame, col: str) -> DataFrame:
+    """Both checks of one column from a single grouping: repeated non-NULL values, and NULL rows."""
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_c"))
+    both = counts.agg(
+        F.count_if(F.col(col).isNotNull() & (F.col("_c") > 1)).alias("u"),
+        F.coalesce(F.sum(F.when(F.col(col).isNull(), F.col("_c"))), F.lit(0)).alias("n"),
+    )
+    pairs = F.array(
+        F.struct(F.lit(f"unique:{table}.{col}").alias("check_id"), F.col("u").cast("long").alias("failures")),
+        F.struct(F.lit(f"not_null:{table}.{col}").alias("check_id"), F.col("n").cast("long").alias("failures")),
+    )
+    return both.select(F.explode(pairs).alias("s")).select("s.check_id", "s.failures")
+
+
 def quality_report(t: dict[str, DataFrame], rules: dict[str, DataFrame]) -> DataFrame:
     """One row per declared check: ``(check_id, failures)``.
 
     ``t`` maps table names to DataFrames (bronze, silver and gold); ``rules``
-    maps business-rule names to their violation DataFrames.
+    maps business-rule names to their violation DataFrames.  Unique and
+    not-null checks of the same column share one grouping; the other
+    not-null checks of a table share one aggregation.
     """
     unique = [
         ("raw_repositories", "full_name"), ("stg_repositories", "repo_id"), ("dim_repository", "repo_id"),
@@ -128,13 +144,13 @@ def quality_report(t: dict[str, DataFrame], rules: dict[str, DataFrame]) -> Data
         ("stg_commits", "commit_sha"),
     ]
     not_null: dict[str, list[str]] = {}
-    for table, col in unique + [
+    for table, col in [
         ("raw_commits", "sha"), ("raw_pull_requests", "pr_number"), ("raw_issues", "issue_number"),
         ("stg_pull_requests", "repo_id"), ("stg_commits", "day_of_week"),
         ("scoring_repositories", "score_global"), ("scoring_repositories", "repo_rank"),
     ]:
         not_null.setdefault(table, []).append(col)
-    parts: list[DataFrame] = [_count(check_unique(t[table], [col]), f"unique:{table}.{col}") for table, col in unique]
+    parts: list[DataFrame] = [_unique_and_not_null(table, t[table], col) for table, col in unique]
     for table, cols in not_null.items():
         parts += _not_null_counts(table, t[table], cols)
     parts.append(_count(check_accepted_values(t["stg_commits"], "day_of_week", list(range(7))), "accepted_values:stg_commits.day_of_week"))

@@ -130,9 +130,14 @@ def check_score_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 27 declared checks over bronze, silver and gold, one failure count each."""
+    """The 27 declared checks over bronze, silver and gold, one failure count each.
+
+    The daily fact and the scores are written once and read back by every
+    check that needs them.
+    """
     layers = Layers(spark, data_dir)
-    scores = _scores(layers)
+    fact = publish(layers.fact_repo_activity, "quality_report", "fact_repo_activity")
+    scores = publish(scoring.scoring_repositories(layers.dim_repository, fact, layers.as_of), "quality_report", "scoring_repositories")
     tables = {
         **_raw_tables(layers),
         "stg_repositories": layers.stg_repositories,
@@ -146,7 +151,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "chronological_coherence": checks.check_chronology(layers.stg_pull_requests, layers.stg_issues),
         "merge_rate_coherence": checks.check_merge_rate(scores),
         "ranking_consistency": checks.check_ranking(scores),
-        "scoring_completeness": checks.check_completeness(layers.dim_repository, layers.fact_repo_activity, scores),
+        "scoring_completeness": checks.check_completeness(layers.dim_repository, fact, scores),
     }
     return checks.quality_report(tables, rules)
 
