@@ -432,3 +432,24 @@ def weekly_dates(first: date, last: date) -> list[date]:
         day += timedelta(days=7)
     return out
 
+
+
+def activity_streaks(commits: DataFrame, as_of: date) -> DataFrame:
+    """Per repository: active days, the longest run of consecutive commit days and the run ending at ``as_of``.
+
+    Gaps and islands over the distinct commit dates: a date minus its rank
+    within the repository is constant along a run.  Ties between equally
+    long runs go to the earliest.  The window runs over one row per
+    repository and active day.
+    """
+    days = commits.select("repo_full_name", F.to_date("author_date").alias("day")).distinct()
+    ranked = days.withColumn("_island", F.date_sub("day", F.row_number().over(Window.partitionBy("repo_full_name").orderBy("day"))))
+    runs = ranked.groupBy("repo_full_name", "_island").agg(
+        F.min("day").alias("start_day"), F.max("day").alias("end_day"), F.count(F.lit(1)).alias("days")
+    )
+    return runs.groupBy("repo_full_name").agg(
+        F.sum("days").cast("long").alias("active_days"),
+        F.max("days").alias("longest_streak_days"),
+        F.min(F.struct((-F.col("days")).alias("neg"), F.col("start_day"))).getField("start_day").alias("longest_streak_start"),
+        F.coalesce(F.max(F.when(F.col("end_day") == as_date(as_of), F.col("days"))), F.lit(0)).cast("long").alias("current_streak_days"),
+    )

@@ -161,3 +161,8 @@ def rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     before = scores.where(F.col("as_of") == F.lit(RANK_BEFORE)).select("repo_id", F.col("repo_rank").alias("rank_before"))
     after = scores.where(F.col("as_of") == F.lit(AS_OF)).select("repo_id", F.col("repo_rank").alias("rank_after"))
     return before.join(after, "repo_id", "full_outer").withColumn("rank_change", F.col("rank_before") - F.col("rank_after"))
+
+
+def repo_activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest and current runs of consecutive commit days per repository."""
+    return activity.activity_streaks(Layers(spark, data_dir).commit_events, AS_OF)

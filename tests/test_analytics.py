@@ -13,6 +13,7 @@ REPORTS = [
     "commit_hour_heatmap", "commit_type_breakdown", "late_commit_report", "contributor_monthly_active",
     "contributor_retention_cohorts", "activity_rollup_language_month", "owner_summary", "stale_repositories",
     "orphan_activity_report", "weekly_activity_rollup", "language_leaderboard", "score_backfill", "rank_movement",
+    "repo_activity_streaks",
 ]
 
 
