@@ -1,10 +1,11 @@
 """Reduce repeated export rows to one row per entity.
 
 Exports list the same entity many times (every week it changed, repeats
-inside a file, overlapping windows).  All reductions here are hash
-aggregations with ``max_by``/``min_by`` over a struct of the row, so Spark
-combines map-side before the shuffle and a hot key (one repository with a
-third of the rows) never lands whole in a single task.
+inside a file, overlapping windows).  All reductions here are aggregations
+with ``max_by``/``min_by`` over a struct of the row on the entity key:
+Spark combines them map-side before the shuffle (sort-based, because the
+buffer is a struct, so they spill safely), and a hot repository never lands
+whole in a single task since the keys include the sha or number.
 """
 
 from __future__ import annotations
