@@ -4,8 +4,9 @@ Exports list the same entity many times (every week it changed, repeats
 inside a file, overlapping windows).  All reductions here are aggregations
 with ``max_by``/``min_by`` over a struct of the row on the entity key:
 Spark combines them map-side before the shuffle (sort-based, because the
-buffer is a struct, so they spill safely), and a hot repository never lands
-whole in a single task since the keys include the sha or number.
+buffer is a struct, so they spill safely).  A hot repository never lands
+whole in a single task: commit, pull-request and issue keys include the sha
+or number, and a repository itself has at most a few rows per export.
 """
 
 from __future__ import annotations
