@@ -182,3 +182,24 @@ def recent_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per repository in the daily fact: 30-day sums and mean close time, and lifetime totals."""
     layers = Layers(spark, data_dir)
     return scoring.recent_activity(layers.fact_repo_activity, layers.as_of)
+
+
+def daily_prs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pull requests opened per repository and creation date, those ever merged, and mean hours to close."""
+    return marts.daily_prs(Layers(spark, data_dir).stg_pull_requests)
+
+
+def daily_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Issues opened and closed per repository and day, with the mean hours to close of those opened."""
+    stg = Layers(spark, data_dir).stg_issues
+    return marts.daily_issues(marts.daily_issues_opened(stg), marts.daily_issues_closed(stg))
+
+
+def activity_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct repository-and-day pairs with any commit, pull request or issue activity."""
+    layers = Layers(spark, data_dir)
+    stg = layers.stg_issues
+    return marts.activity_dates(
+        marts.daily_commits(layers.stg_commits), marts.daily_prs(layers.stg_pull_requests),
+        marts.daily_issues_opened(stg), marts.daily_issues_closed(stg),
+    )

@@ -1,0 +1,3 @@
+-- uses: fact_repo_activity
+-- Distinct repository-and-day pairs with any activity.
+SELECT repo_id, activity_date FROM fact_repo_activity
