@@ -19,30 +19,53 @@ def author_repo_edges(commits: DataFrame) -> DataFrame:
     return commits.where(F.col("sha").isNotNull() & F.col("author_login").isNotNull()).select("author_login", "repo_full_name").distinct()
 
 
-def repo_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
+    """The connected component of every node of an undirected graph.
+
+    ``links`` holds one edge per row in its first two columns, of one
+    sortable type; repeated edges, both directions and self-loops are fine,
+    edges with a NULL end are ignored.  Returns ``node`` and ``component``,
+    the smallest node that it reaches.  Nodes without an edge to another node
+    are not returned.
+
+    Alternates the large-star and small-star steps of Kiveris et al.,
+    "Connected Components in MapReduce and Beyond" (2014), which rewire every
+    node towards the smallest one near it.  The rounds grow with the logarithm
+    of the longest path, and the edges never exceed their first number.
+    Neighbourhoods are only reduced to their minimum and joined back, so a
+    node with very many neighbours is never gathered in one task.
+    """
+    a, b = (F.col(c) for c in links.columns[:2])
+    edges = checkpointed(links.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).where((a != b) & a.isNotNull() & b.isNotNull()).distinct())
+    while not _are_stars(edges):
+        ends = edges.union(edges.select("lo", "hi")).toDF("node", "other")
+        lowest = ends.groupBy("node").agg(F.min("other").alias("_m")).select("node", F.least("node", "_m").alias("low"))
+        edges = checkpointed(ends.where(F.col("other") > F.col("node")).join(lowest, "node").select(F.col("other").alias("hi"), F.col("low").alias("lo")).distinct())
+        lowest = edges.groupBy("hi").agg(F.min("lo").alias("low"))
+        moved = edges.join(lowest, "hi").where(F.col("lo") > F.col("low")).select(F.col("lo").alias("hi"), F.col("low").alias("lo"))
+        edges = checkpointed(moved.union(lowest).distinct())
+    return edges.toDF("node", "component").union(edges.select("lo", "lo").distinct())
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every larger end has one smaller end, which itself has none."""
+    ends = edges.select(F.col("hi").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(edges.select("lo", F.lit(0), F.lit(1)))
+    loose = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 1 OR (up = 1 AND down = 1)")
+    return loose.isEmpty()
+
+
+def repo_components(edges: DataFrame) -> DataFrame:
     """Connected components of repositories linked by shared authors.
 
-    Min-label propagation over the bipartite graph: authors take the
-    smallest label of their repositories, repositories the smallest label of
-    their authors, until no label changes.  The label is the smallest
-    repository name in the component.
+    Repositories and authors are the nodes of one graph; their names are
+    prefixed so that repositories sort first and the component's label is its
+    smallest repository name.
     """
-    edges = checkpointed(edges)
-    labels = checkpointed(edges.select("repo_full_name").distinct().withColumn("label", F.col("repo_full_name")))
-    for _ in range(max_rounds):
-        by_author = edges.join(labels, "repo_full_name").groupBy("author_login").agg(F.min("label").alias("label"))
-        offered = edges.join(by_author, "author_login").groupBy("repo_full_name").agg(F.min("label").alias("offer"))
-        nxt = checkpointed(labels.join(offered, "repo_full_name", "left").select(
-            "repo_full_name", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("_moved")
-        ))
-        moved = nxt.where("_moved").count()
-        labels = nxt.drop("_moved")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("repo_full_name", F.col("label").alias("component_id"), "component_size")
+    edges = edges.where(F.col("repo_full_name").isNotNull())
+    nodes = connected_components(edges.select(F.concat(F.lit("0"), "repo_full_name").alias("repo"), F.concat(F.lit("1"), "author_login").alias("author")))
+    labels = checkpointed(nodes.where(F.col("node").startswith("0")).select(F.expr("substring(node, 2)").alias("repo_full_name"), F.expr("substring(component, 2)").alias("component_id")))
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select("repo_full_name", "component_id", "component_size")
 
 
 def weighted_pagerank(commits: DataFrame, damping: float = 0.85, tol: float = 1e-10, sweeps_per_check: int = 5, max_sweeps: int = 500) -> DataFrame:

@@ -115,6 +115,14 @@ def test_components_match_union_find(spark):
     assert got == expected
 
 
+def test_components_of_a_long_chain_a_hub_and_loops(spark):
+    chain = [(i, i + 1) for i in range(1, 400)]
+    hub = [(1000, 1000 + i) for i in range(1, 300)]
+    links = spark.createDataFrame(chain + hub + [(5000, 5000), (6001, 6000), (6000, 6001), (None, 7000)], "a long, b long")
+    got = {r.node: r.component for r in graph.connected_components(links).collect()}
+    assert got == {i: 1 for i in range(1, 401)} | {1000 + i: 1000 for i in range(300)} | {6000: 6000, 6001: 6000}
+
+
 def test_pagerank_matches_power_iteration(spark):
     layers = Layers(spark, sf_dir("sf0.001"))
     got = {(r.node_type, r.node_id): r.rank for r in graph.weighted_pagerank(layers.commits).collect()}
