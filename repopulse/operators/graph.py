@@ -33,15 +33,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     node towards the smallest one near it.  The rounds grow with the logarithm
     of the longest path, and the edges never exceed their first number.
     Neighbourhoods are only reduced to their minimum and joined back, so a
-    node with very many neighbours is never gathered in one task.
+    node with very many neighbours is never gathered in one task.  The minima
+    are stored first: Spark splits a hot key only in joins of which it
+    shuffles both sides.
     """
     a, b = (F.col(c) for c in links.columns[:2])
     edges = checkpointed(links.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).where((a != b) & a.isNotNull() & b.isNotNull()).distinct())
     while not _are_stars(edges):
         ends = edges.union(edges.select("lo", "hi")).toDF("node", "other")
-        lowest = ends.groupBy("node").agg(F.min("other").alias("_m")).select("node", F.least("node", "_m").alias("low"))
+        lowest = checkpointed(ends.groupBy("node").agg(F.min("other").alias("_m")).select("node", F.least("node", "_m").alias("low")))
         edges = checkpointed(ends.where(F.col("other") > F.col("node")).join(lowest, "node").select(F.col("other").alias("hi"), F.col("low").alias("lo")).distinct())
-        lowest = edges.groupBy("hi").agg(F.min("lo").alias("low"))
+        lowest = checkpointed(edges.groupBy("hi").agg(F.min("lo").alias("low")))
         moved = edges.join(lowest, "hi").where(F.col("lo") > F.col("low")).select(F.col("lo").alias("hi"), F.col("low").alias("lo"))
         edges = checkpointed(moved.union(lowest).distinct())
     return edges.toDF("node", "component").union(edges.select("lo", "lo").distinct())
