@@ -13,7 +13,7 @@ repeated shingles this is the usual Jaccard similarity.
 3. Every bucket compares its smallest text with the others.  Later rounds
    compare what the links found so far have not joined: texts outside a
    bucket's largest component serve as pivots against all of the bucket, a few
-   at first and four times as many in each round, until all have served.  A
+   at first and many times more in each round, until all have served.  A
    bucket of thousands of near copies thus costs a few comparisons per text,
    and no pair of different texts in a bucket goes untested unless links
    already connect the two.
@@ -36,6 +36,8 @@ from repopulse.sources.workspace import checkpointed, publish
 
 #: Positions of a signature: a prime, so that steps of any length visit each position once.
 POSITIONS = 127
+#: Texts of a bucket that meet all others in the first round after its smallest; each later round has as many times more.
+PIVOTS = 32
 #: Positions in a band, of 21 bands: texts that are 0.8 alike share a bucket with probability 0.998.
 BAND_ROWS = 6
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -74,13 +76,17 @@ def weighted(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct, 1 + np.log(counts)
 
 
-def probability_jaccard(a: np.ndarray, b: np.ndarray) -> float:
-    """The exact similarity of two bags of shingles that signatures estimate.
+def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
+    """The exact similarity of two weighted sets that signatures estimate.
 
-    The sum over shared elements x of 1 / sum over all y of
+    Each is a pair of distinct elements, sorted, and their weights.  The result
+    is the sum over shared elements x of 1 / sum over all y of
     max(a(y) / a(x), b(y) / b(x)), with the weights a and b.
     """
-    (names_a, wa), (names_b, wb) = weighted(a), weighted(b)
+    (names_a, wa), (names_b, wb) = a, b
+    if (wa == 1).all() and (wb == 1).all():
+        shared = len(np.intersect1d(names_a, names_b, assume_unique=True))
+        return shared / max(1, len(names_a) + len(names_b) - shared)
     every = np.union1d(names_a, names_b)
     x, y = np.zeros(len(every)), np.zeros(len(every))
     x[np.searchsorted(every, names_a)], y[np.searchsorted(every, names_b)] = wa, wb
@@ -116,22 +122,21 @@ def _signed(frames: Iterator[pd.DataFrame], shingle_words: int) -> Iterator[pd.D
 
 def _bags(frames: Iterator[pd.DataFrame], shingle_words: int) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        bags = [(shingles(word_ids(t), shingle_words) >> np.uint64(32)).astype(np.uint32).view(np.int32) for t in frame["text"]]
-        yield pd.DataFrame({"id": frame["id"], "bag": bags})
+        bags = [weighted((shingles(word_ids(t), shingle_words) >> np.uint64(32)).astype(np.uint32).view(np.int32)) for t in frame["text"]]
+        yield pd.DataFrame({"id": frame["id"], "names": [b[0].tobytes() for b in bags], "weights": [b[1].astype(np.float32).tobytes() for b in bags]})
 
 
 def _alike(frames: Iterator[pd.DataFrame], threshold: float) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        near = [probability_jaccard(a, b) >= threshold for a, b in zip(frame["bag_a"], frame["bag_b"])]
+        sides = [zip((np.frombuffer(x, np.int32) for x in frame[f"names_{s}"]), (np.frombuffer(x, np.float32) for x in frame[f"weights_{s}"])) for s in "ab"]
+        near = [probability_jaccard(a, b) >= threshold for a, b in zip(*sides)]
         yield frame.loc[near, ["a", "b"]]
 
 
-def _links(pairs: DataFrame, texts: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+def _links(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) whose texts are alike."""
     pairs = checkpointed(pairs.distinct())
-    named = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    bags = checkpointed(texts.join(named, "id", "left_semi").mapInPandas(lambda f: _bags(f, shingle_words), "id long, bag array<int>"))
-    both = pairs.join(bags.toDF("a", "bag_a"), "a").join(bags.toDF("b", "bag_b"), "b")
+    both = pairs.join(bags.toDF("a", "names_a", "weights_a"), "a").join(bags.toDF("b", "names_b", "weights_b"), "b")
     return checkpointed(both.mapInPandas(lambda f: _alike(f, threshold), "a long, b long"))
 
 
@@ -154,10 +159,13 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     shared = checkpointed(listed.groupBy("bucket").agg(F.min("id").alias("lead"), F.count(F.lit(1)).alias("n")).where("n > 1"))
     members = publish(listed.join(shared, "bucket"), "near_duplicates", "buckets")
 
-    links = _links(members.where("id > lead").select(F.col("lead").alias("a"), F.col("id").alias("b")), texts, shingle_words, threshold)
+    compared = publish(members.select("id").distinct(), "near_duplicates", "compared")
+    bags = publish(texts.join(compared, "id", "left_semi").mapInPandas(lambda f: _bags(f, shingle_words), "id long, names binary, weights binary"), "near_duplicates", "bags")
+
+    links = _links(members.where("id > lead").select(F.col("lead").alias("a"), F.col("id").alias("b")), bags, threshold)
     classes = checkpointed(connected_components(links))
     # A bucket of two is done; in a larger one, only its smallest text has met all others.
-    members, pivots = members.where("n > 2").select("bucket", "id"), 4
+    members, pivots = members.where("n > 2").select("bucket", "id"), PIVOTS
     while True:
         placed = members.join(classes, F.col("id") == F.col("node"), "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
         parts = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
@@ -169,10 +177,9 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         share = F.pmod(F.xxhash64("id", F.lit(pivots)), F.lit(1_000_003)) / 1_000_003
         chosen = members.where((F.col("component") != F.col("main")) & (share * F.col("others") < pivots))
         pairs = chosen.select("bucket", F.col("id").alias("p"), F.col("component").alias("own")).join(members.select("bucket", "id", "component"), "bucket").where("component != own")
-        more = _links(pairs.select(F.least("p", "id").alias("a"), F.greatest("p", "id").alias("b")), texts, shingle_words, threshold)
-        links = links.union(more)
-        classes = checkpointed(connected_components(links))
-        members, pivots = members.where(F.col("others") > pivots).select("bucket", "id"), pivots * 4
+        more = _links(pairs.select(F.least("p", "id").alias("a"), F.greatest("p", "id").alias("b")), bags, threshold)
+        classes = checkpointed(connected_components(classes.union(more)))
+        members, pivots = members.where(F.col("others") > pivots).select("bucket", "id"), pivots * PIVOTS
 
     found = membership.join(classes, F.col("first") == F.col("node"), "left")
     return found.select(F.col("id").alias(id_col), F.coalesce("component", "first").alias("class_id")).withColumn("kept", F.col(id_col) == F.col("class_id"))
