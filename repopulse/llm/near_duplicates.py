@@ -10,19 +10,18 @@ repeated shingles this is the usual Jaccard similarity.
 2. ProbMinHash (Ertl, 2020) draws a signature whose positions agree between
    two texts with a probability equal to their similarity.  Texts that agree
    in a whole band of positions share a bucket.
-3. Every bucket compares its smallest text with the others.  Later rounds
-   compare what the links found so far have not joined: texts outside a
-   bucket's largest component serve as pivots against all of the bucket, a few
-   at first and many times more in each round, until all have served.  A
-   bucket of thousands of near copies thus costs a few comparisons per text,
-   and no pair of different texts in a bucket goes untested unless links
-   already connect the two.
+3. Every bucket compares its smallest text with the others, which joins most
+   groups of copies at a comparison per text and bucket.  Where this leaves a
+   bucket in several components, its texts are compared across these, in chunks
+   of bounded size that go to different tasks.  A pair is compared once, and
+   not at all if links already connect it, and only links leave the task.  So
+   no pair of different texts in a bucket goes untested unless it is connected.
 4. The components of the verified links are the classes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import md5
 
 import numpy as np
@@ -36,8 +35,8 @@ from repopulse.sources.workspace import checkpointed, publish
 
 #: Positions of a signature: a prime, so that steps of any length visit each position once.
 POSITIONS = 127
-#: Texts of a bucket that meet all others in the first round after its smallest; each later round has as many times more.
-PIVOTS = 32
+#: Texts of a large bucket that a task compares with as many others at a time.
+CHUNK = 128
 #: Positions in a band, of 21 bands: texts that are 0.8 alike share a bucket with probability 0.998.
 BAND_ROWS = 6
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -140,6 +139,31 @@ def _links(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     return checkpointed(both.mapInPandas(lambda f: _alike(f, threshold), "a long, b long"))
 
 
+def _between(frames: Iterator[pd.DataFrame], threshold: float) -> Iterator[pd.DataFrame]:
+    """Links between the components of two chunks of a bucket, enough to connect those that are alike."""
+    for frame in frames:
+        links = []
+        for bucket, *sides in frame[["bucket", "texts_a", "texts_b"]].itertuples(index=False):
+            (ids_a, parts_a, bands_a, bags_a), (ids_b, parts_b, bands_b, bags_b) = map(_unpacked, sides)
+            for k, bag in enumerate(bags_a):
+                # A pair that shares several buckets is compared in the first of them only.
+                same = bands_b == bands_a[k]
+                met = bands_a[k][same.argmax(1)] == bucket
+                for other in np.flatnonzero(met & (parts_b != parts_a[k]) & (ids_b != ids_a[k])):
+                    if parts_b[other] != parts_a[k] and probability_jaccard(bag, bags_b[other]) >= threshold:
+                        links.append((ids_a[k], ids_b[other]))
+                        joined = parts_b[other]
+                        parts_b[parts_b == joined], parts_a[parts_a == joined] = parts_a[k], parts_a[k]
+        yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def _unpacked(texts: Iterable) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """Ids, components, buckets and weighted shingles of a chunk."""
+    texts = list(texts)
+    bags = [(np.frombuffer(t["names"], np.int32), np.frombuffer(t["weights"], np.float32)) for t in texts]
+    return np.array([t["id"] for t in texts]), np.array([t["component"] for t in texts]), np.stack([t["buckets"] for t in texts]), bags
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The class of near duplicates of every document.
 
@@ -165,21 +189,16 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     links = _links(members.where("id > lead").select(F.col("lead").alias("a"), F.col("id").alias("b")), bags, threshold)
     classes = checkpointed(connected_components(links))
     # A bucket of two is done; in a larger one, only its smallest text has met all others.
-    members, pivots = members.where("n > 2").select("bucket", "id"), PIVOTS
-    while True:
-        placed = members.join(classes, F.col("id") == F.col("node"), "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
-        parts = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-        split = parts.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), (F.sum("n") - F.max("n")).alias("others")).where("others > 0")
-        members = checkpointed(placed.join(checkpointed(split), "bucket"))
-        if members.isEmpty():
-            break
-        # The same texts serve in all buckets, so that a pair met in many buckets is one pair.
-        share = F.pmod(F.xxhash64("id", F.lit(pivots)), F.lit(1_000_003)) / 1_000_003
-        chosen = members.where((F.col("component") != F.col("main")) & (share * F.col("others") < pivots))
-        pairs = chosen.select("bucket", F.col("id").alias("p"), F.col("component").alias("own")).join(members.select("bucket", "id", "component"), "bucket").where("component != own")
-        more = _links(pairs.select(F.least("p", "id").alias("a"), F.greatest("p", "id").alias("b")), bags, threshold)
-        classes = checkpointed(connected_components(classes.union(more)))
-        members, pivots = members.where(F.col("others") > pivots).select("bucket", "id"), pivots * PIVOTS
+    placed = members.where("n > 2").join(classes, F.col("id") == F.col("node"), "left").select("bucket", "id", "n", F.coalesce("component", "id").alias("component"))
+    split = checkpointed(placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket"))
+    chunks = F.ceil(F.col("n") / CHUNK)
+    rest = checkpointed(placed.join(split, "bucket").select("bucket", "id", "component", chunks.alias("chunks"), F.pmod(F.xxhash64("id"), chunks).alias("chunk")))
+    held = checkpointed(bags.join(signed.select("id", "buckets"), "id"))
+    blocks = publish(rest.join(held, "id").groupBy("bucket", "chunk", "chunks").agg(F.collect_list(F.struct("id", "component", "buckets", "names", "weights")).alias("texts")), "near_duplicates", "blocks")
+    left = blocks.select("bucket", F.col("chunk").alias("own"), F.explode(F.expr("sequence(chunk, chunks - 1)")).alias("chunk"), F.col("texts").alias("texts_a"))
+    both = left.join(blocks.select("bucket", "chunk", F.col("texts").alias("texts_b")), ["bucket", "chunk"])
+    more = checkpointed(both.select("bucket", "texts_a", "texts_b").mapInPandas(lambda f: _between(f, threshold), "a long, b long"))
+    classes = checkpointed(connected_components(classes.union(more)))
 
     found = membership.join(classes, F.col("first") == F.col("node"), "left")
     return found.select(F.col("id").alias(id_col), F.coalesce("component", "first").alias("class_id")).withColumn("kept", F.col(id_col) == F.col("class_id"))
