@@ -16,9 +16,8 @@ def normalise_label(label: Column) -> Column:
 
 
 def first_line(message: Column) -> Column:
-    """First line of a message with leading white space removed; NULL becomes ''."""
-    body = F.regexp_replace(F.coalesce(message, F.lit("")), r"^\s+", "")
-    return F.regexp_extract(body, r"^([^\r\n]*)", 1)
+    """First line of a message with its leading white space removed; NULL becomes ''."""
+    return F.regexp_extract(F.coalesce(message, F.lit("")), r"^[^\S\r\n]*([^\r\n]*)", 1)
 
 
 def commit_type(message: Column) -> Column:

@@ -132,15 +132,17 @@ def issue_backlog_daily(issues: DataFrame, start: date, end: date) -> DataFrame:
 
     An issue is open at the end of day D when it was created before D + 1 and
     is not closed before D + 1.  Each issue contributes +1 on its creation date
-    and -1 on its closing date; the backlog is the running sum of those daily
+    and -1 on its closing date; one closed on a date before its creation was
+    never open and contributes nothing, though both dates count it.  The backlog is the running sum of those daily
     deltas over a dense calendar per repository, started from the balance of
     all earlier days.
     """
     created = F.to_date("created_at")
     closed = F.to_date("closed_at")
-    opens = issues.select("repo_full_name", created.alias("day"), F.lit(1).alias("delta"), F.lit(1).alias("opened"), F.lit(0).alias("closed"))
+    was_open = F.when(closed < created, 0).otherwise(1)
+    opens = issues.select("repo_full_name", created.alias("day"), was_open.alias("delta"), F.lit(1).alias("opened"), F.lit(0).alias("closed"))
     closes = issues.where(F.col("closed_at").isNotNull()).select(
-        "repo_full_name", closed.alias("day"), F.lit(-1).alias("delta"), F.lit(0).alias("opened"), F.lit(1).alias("closed")
+        "repo_full_name", closed.alias("day"), (-was_open).alias("delta"), F.lit(0).alias("opened"), F.lit(1).alias("closed")
     )
     daily = opens.unionByName(closes).groupBy("repo_full_name", "day").agg(
         F.sum("delta").alias("delta"), F.sum("opened").alias("opened"), F.sum("closed").alias("closed")
@@ -293,10 +295,10 @@ def late_commit_report(raw_commits: DataFrame, commits: DataFrame) -> DataFrame:
     """Per export file after the first: commits first exported there with an author date at or
     before the largest author date of all earlier files, which a high-water-mark load skips.
     """
-    per_file = raw_commits.where(F.col("sha").isNotNull()).groupBy("export_file").agg(F.max("author_date").alias("_max"))
+    per_file = raw_commits.groupBy("export_file").agg(F.max(F.when(F.col("sha").isNotNull(), F.col("author_date"))).alias("_max"))
     earlier = Window.orderBy("export_file").rowsBetween(Window.unboundedPreceding, -1)
     # One row per export file: a window over the file list, not over rows.
-    marks = per_file.select("export_file", F.max("_max").over(earlier).alias("mark")).where(F.col("mark").isNotNull())
+    marks = per_file.select("export_file", F.max("_max").over(earlier).alias("mark"), _cnt().over(earlier).alias("before")).where("before > 0")
     late = commits.join(marks, "export_file").where(F.col("author_date") <= F.col("mark")).groupBy("export_file").agg(
         _cnt().alias("late_commits"), F.min("author_date").alias("oldest_late_at")
     )

@@ -94,13 +94,13 @@ def _prior_counts(prs: DataFrame, group: str, prefix: str) -> DataFrame:
         group, F.lit(None).cast("string").alias("repo_full_name"), F.lit(None).cast("long").alias("pr_number"),
         F.col("merged_at").alias("t"), F.lit(0).alias("kind"), F.lit(0).alias("o"), F.lit(1).alias("m"),
     )
-    events = opens.unionByName(merges).withColumn("_w", F.col("o") * 1000003 + F.col("m"))
+    events = opens.unionByName(merges)
     order = [F.col("t"), F.col("kind"), F.col("repo_full_name"), F.col("pr_number")]
-    summed = running_sum(events, order, [group], "_w", "_s").where(F.col("kind") == 1)
+    summed = running_sum(running_sum(events, order, [group], "o", "_opened"), order, [group], "m", "_merged").where(F.col("kind") == 1)
     return summed.select(
         "repo_full_name", "pr_number",
-        (F.floor(F.col("_s") / 1000003) - 1).cast("double").alias(f"{prefix}_prior_prs"),
-        (F.col("_s") % 1000003).cast("double").alias(f"{prefix}_prior_merged"),
+        (F.col("_opened") - 1).cast("double").alias(f"{prefix}_prior_prs"),
+        F.col("_merged").cast("double").alias(f"{prefix}_prior_merged"),
     )
 
 

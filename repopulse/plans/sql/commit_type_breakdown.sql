@@ -1,7 +1,7 @@
 -- uses: _commits
 -- Monthly commits by stated change type.
 WITH l AS (
-    SELECT author_date, regexp_extract(regexp_replace(coalesce(message, ''), '^\s+', ''), '^([^\r\n]*)', 1) AS line FROM _commits
+    SELECT author_date, regexp_replace(regexp_extract(coalesce(message, ''), '^([^\r\n]*)', 1), '^\s+', '') AS line FROM _commits
 ), t AS (
     SELECT author_date,
         CASE

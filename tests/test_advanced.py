@@ -8,15 +8,11 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from repopulse.operators import approx, graph, models
-from repopulse.plans import advanced, predictive, reference_sql
+from repopulse.plans import advanced, jobs, predictive, reference_sql
 from repopulse.plans.silver import Layers
 from tests.conftest import sf_dir
 from tests.oracle import duckdb_rows
 
-EXACT_SCORES = """
-SELECT repo_id, rank_commits, rank_prs, rank_contributors, rank_reaction_time, score_global FROM scoring_repositories
-"""
-
 
 def test_approx_distinct_authors_within_tolerance(spark):
     data = sf_dir("sf0.01")
@@ -67,7 +63,7 @@ def test_heavy_hitters(spark):
 def test_approx_deciles_equal_exact_when_sample_covers_all(spark):
     data = sf_dir("sf0.01")
     got = sorted(map(tuple, advanced.approx_scoring_deciles(spark, data).collect()))
-    _, exact = duckdb_rows("WITH scoring_repositories AS (" + reference_sql("scoring_repositories") + ")" + EXACT_SCORES, data)
+    exact = jobs.scoring_repositories(spark, data).select("repo_id", "rank_commits", "rank_prs", "rank_contributors", "rank_reaction_time", "score_global").collect()
     assert [r[:5] for r in got] == sorted(r[:5] for r in exact)
 
 

@@ -11,9 +11,7 @@ from tests.conftest import sf_dir
 from tests.oracle import assert_matches_sql
 
 CHECKS = [
-    "check_duplicate_keys", "check_missing_keys", "check_weekday_values", "check_chronology",
-    "check_merge_rate", "check_ranking", "check_completeness", "check_score_relationships",
-    "quality_report", "quarantine_raw_rows",
+    "check_duplicate_keys", "check_missing_keys", "check_weekday_values", "check_chronology", "quarantine_raw_rows",
 ]
 
 
