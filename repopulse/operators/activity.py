@@ -56,6 +56,44 @@ def pr_close_time_percentiles(prs: DataFrame) -> DataFrame:
     return pct.select("repo_full_name", F.col("_n").cast("long").alias("closed_prs"), F.col("p50_hours").cast("long"), F.col("p90_hours").cast("long"))
 
 
+def pr_review_latency(prs: DataFrame, events: DataFrame) -> DataFrame:
+    """Per repository: hours until a first review, and pull requests merged unreviewed or by their author.
+
+    A review is any event but a merge by someone other than the author; an
+    unknown account counts as someone else.  Events are reduced to one row per
+    pull request and account before they meet the pull requests.
+    """
+    merge = F.col("event") == "merged"
+    by_actor = events.groupBy("repo_full_name", "pr_number", "actor_login").agg(
+        F.count_if(F.col("event").isin("approved", "changes_requested", "commented")).alias("_reviews"),
+        F.min(F.when(F.col("event").isin("approved", "changes_requested", "commented"), F.col("created_at"))).alias("_reviewed_at"),
+        F.count_if(merge).alias("_merges"),
+    )
+    own = F.coalesce(F.col("actor_login") == F.col("user_login"), F.lit(False))
+    opened = prs.select("repo_full_name", "pr_number", "user_login", "created_at", "merged_at")
+    per_pr = opened.join(by_actor, ["repo_full_name", "pr_number"], "left").groupBy("repo_full_name", "pr_number").agg(
+        F.first("created_at").alias("created_at"),
+        F.first("merged_at").alias("merged_at"),
+        F.coalesce(F.max(~own & (F.col("_reviews") > 0)), F.lit(False)).alias("reviewed"),
+        F.min(F.when(~own, F.col("_reviewed_at"))).alias("first_review"),
+        F.coalesce(F.max(own & (F.col("_merges") > 0)), F.lit(False)).alias("self_merged"),
+    )
+    merged = F.col("merged_at").isNotNull()
+    reviewed_before = F.coalesce(F.col("first_review") <= F.col("merged_at"), F.lit(False))
+    totals = per_pr.groupBy("repo_full_name").agg(
+        _cnt().alias("pull_requests"),
+        F.count_if("reviewed").alias("reviewed"),
+        F.count_if(merged).alias("merged"),
+        F.count_if(merged & ~reviewed_before).alias("merged_unreviewed"),
+        F.count_if(merged & F.col("self_merged")).alias("self_merged"),
+    )
+    waits = per_pr.select("repo_full_name", hours_between(F.col("created_at"), F.col("first_review")).alias("wait")).where("wait IS NOT NULL")
+    percentiles = nearest_rank_percentiles(waits, "repo_full_name", "wait", {"p50_wait_hours": 50, "p90_wait_hours": 90}).withColumnRenamed("repo_full_name", "_repo")
+    return totals.join(percentiles, F.col("repo_full_name").eqNullSafe(F.col("_repo")), "left").select(
+        "repo_full_name", "pull_requests", "reviewed", "p50_wait_hours", "p90_wait_hours", "merged", "merged_unreviewed", "self_merged"
+    )
+
+
 def pr_merge_rate_by_author(prs: DataFrame) -> DataFrame:
     """Per author: pull requests opened, merged, closed unmerged, still open, and the merge rate."""
     merged = F.col("merged_at").isNotNull()

@@ -2,7 +2,7 @@
 
 Exports list the same entity many times (every week it changed, repeats
 inside a file, overlapping windows).  All reductions here are aggregations
-with ``max_by``/``min_by`` over a struct of the row on the entity key:
+with ``max``/``min`` over a struct of the row on the entity key:
 Spark combines them map-side before the shuffle (sort-based, because the
 buffer is a struct, so they spill safely).  A hot repository never lands
 whole in a single task: commit, pull-request and issue keys include the sha
@@ -19,17 +19,18 @@ from pyspark.sql import types as T
 def pick_row(df: DataFrame, keys: list[str], order: Column, latest: bool = True) -> DataFrame:
     """One row per key: the row with the largest (or smallest) ``order`` value.
 
-    Rows tied on ``order`` are told apart by their remaining scalar columns
-    in schema order (NULL lowest), so reruns and partitionings pick the same
-    row.
+    Rows tied on ``order`` are told apart by their remaining columns, scalar
+    ones first and in schema order (NULL lowest), so reruns and partitionings
+    pick the same row.  Each row is shuffled once, as a single struct; map
+    columns cannot be ordered and are not supported.
     """
     rest = [c for c in df.columns if c not in keys]
-    scalar = [c for c in rest if not isinstance(df.schema[c].dataType, (T.ArrayType, T.MapType, T.StructType))]
-    full_order = F.struct(order.alias("_o"), *[F.col(c) for c in scalar])
-    pick = F.max_by if latest else F.min_by
+    nested = [c for c in rest if isinstance(df.schema[c].dataType, (T.ArrayType, T.StructType))]
+    row = F.struct(order.alias("_order"), *[c for c in rest if c not in nested], *nested)
+    pick = F.max if latest else F.min
     return (
         df.groupBy(*keys)
-        .agg(pick(F.struct(*rest), full_order).alias("_row"))
+        .agg(pick(row).alias("_row"))
         .select(*keys, "_row.*")
         .select(*df.columns)
     )

@@ -67,6 +67,22 @@ def date_spine(spark: SparkSession, as_of: date | str = DEFAULT_AS_OF, years: in
     )
 
 
+def activity_calendar(commits: DataFrame, pull_requests: DataFrame, issues: DataFrame, years: int = 5) -> DataFrame:
+    """One row per day of the ``years`` years that end on the last day with activity; none without activity.
+
+    Takes raw exports; rows without their key, and issues not known to be
+    real ones, are no activity.
+    """
+    real = issues.where("issue_number IS NOT NULL AND NOT is_pull_request")
+    latest = (
+        commits.where("sha IS NOT NULL").select(F.max("committer_date").alias("t"))
+        .union(pull_requests.where("pr_number IS NOT NULL").select(F.max("created_at")))
+        .union(real.select(F.greatest(F.max("created_at"), F.max("closed_at"))))
+    )
+    end = F.col("_end")
+    return latest.agg(F.to_date(F.max("t")).alias("_end")).select(F.explode(F.sequence(F.add_months(end, -12 * years), end)).alias("full_date"))
+
+
 def dim_date(spine: DataFrame, true_weekday: bool = False) -> DataFrame:
     """Calendar attributes per day, keyed by the YYYYMMDD ``date_id``.
 

@@ -84,27 +84,36 @@ def base_metrics(dim: DataFrame, recent: DataFrame) -> DataFrame:
     })
 
 
+def _missing_first(metric: str, missing: str) -> Column:
+    """Whether a row precedes all others in a decile order because its mean close time is unknown."""
+    if missing not in ("best", "worst"):
+        raise ValueError(f"missing must be 'best' or 'worst', not {missing!r}")
+    return F.col(metric).isNull() & F.lit(missing == "worst" and metric == "avg_pr_close_hours_30d")
+
+
 def _sort_key(metric: str, ascending: bool) -> Column:
     """A double that sorts ascending in the metric's decile order (NULL stays NULL, sorted last)."""
     value = F.col(metric).cast("double")
     return value if ascending else -F.round(value, 6)
 
 
-def decile_ranks(df: DataFrame, n: int = 10, groups: list[str] | None = None) -> DataFrame:
+def decile_ranks(df: DataFrame, n: int = 10, groups: list[str] | None = None, missing: str = "best", metrics: list[tuple[str, str, bool]] = METRICS) -> DataFrame:
     """Add ``rank_<metric>``: the metric's ``ntile(n)`` over all rows (per group), ties by ``repo_id``.
 
     All four metrics are stacked into one long table and positioned with a
     single range-partitioned sort instead of four global windows.
+    Repositories without a recent close time get the best deciles for it, or
+    the worst with ``missing="worst"``.
     """
     groups = list(groups or [])
     long = None
-    for name, metric, ascending in METRICS:
-        part = df.select(*groups, "repo_id", F.lit(name).alias("_metric"), _sort_key(metric, ascending).alias("_key"))
+    for name, metric, ascending in metrics:
+        part = df.select(*groups, "repo_id", F.lit(name).alias("_metric"), _missing_first(metric, missing).alias("_first"), _sort_key(metric, ascending).alias("_key"))
         long = part if long is None else long.unionByName(part)
-    placed = with_positions(long, [F.col("_key").asc_nulls_last(), F.col("repo_id").asc()], groups=[*groups, "_metric"])
+    placed = with_positions(long, [F.col("_first").desc(), F.col("_key").asc_nulls_last(), F.col("repo_id").asc()], groups=[*groups, "_metric"])
     deciles = placed.select(*groups, "repo_id", "_metric", ntile_of_position(F.col("_pos"), F.col("_n"), n).alias("_d"))
     wide = deciles.groupBy(*groups, "repo_id").agg(
-        *[F.max(F.when(F.col("_metric") == name, F.col("_d"))).alias(f"rank_{name}") for name, _, _ in METRICS]
+        *[F.max(F.when(F.col("_metric") == name, F.col("_d"))).alias(f"rank_{name}") for name, _, _ in metrics]
     )
     return df.join(wide, [*groups, "repo_id"])
 
@@ -154,6 +163,28 @@ def scoring_repositories(dim: DataFrame, fact: DataFrame, as_of: date | str = DE
     return score(base).select(*OUTPUT_COLUMNS)
 
 
+def compare_options(scores: DataFrame) -> DataFrame:
+    """Ranks of a scored table beside those with exact ties, and with unknown close times scored worst.
+
+    The four deciles weigh the same, so their sum orders repositories like
+    the score does, but without splitting ties by rounding.
+    """
+    strict = decile_ranks(scores.select("repo_id", "avg_pr_close_hours_30d"), missing="worst", metrics=METRICS[3:])
+    others = F.col("rank_commits") + F.col("rank_prs") + F.col("rank_contributors")
+    sums = scores.select("repo_id", "score_global", "repo_rank", others.alias("_others"), (others + F.col("rank_reaction_time")).alias("_exact")).join(
+        strict.select("repo_id", F.col("rank_reaction_time").alias("_reaction")), "repo_id"
+    )
+    sums = sums.withColumn("_strict", F.col("_others") + F.col("_reaction"))
+    ranked = rank_by_sum(rank_by_sum(sums, "_exact", "exact_rank"), "_strict", "strict_rank")
+    strict_score = (F.col("_strict") - 4) * 100.0 / 36.0
+    return ranked.select("repo_id", "score_global", "repo_rank", "exact_rank", strict_score.alias("strict_score"), "strict_rank")
+
+
+def rank_by_sum(df: DataFrame, total: str, out: str) -> DataFrame:
+    """``out`` = 1 + rows with a greater sum of deciles, which takes at most 37 values."""
+    return rank_desc(df, total, out, small=True)
+
+
 def scores_over_time(dim: DataFrame, fact: DataFrame, as_of_dates: list[date]) -> DataFrame:
     """Scores and ranks recomputed for several ``as_of`` dates in one job.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse import DEFAULT_AS_OF
-from repopulse.operators import activity, scoring
+from repopulse.operators import activity, commit_details, history, scoring
 from repopulse.plans.silver import Layers
 from repopulse.sources.workspace import publish
 
@@ -21,6 +21,7 @@ RECENT_START = AS_OF - timedelta(days=30)
 QUARTER_START = date(2023, 11, 1)
 ACTIVITY_START = date(2023, 1, 30)
 BACKFILL_DATES = activity.weekly_dates(date(2023, 11, 7), AS_OF)
+HISTORY_DATES = activity.weekly_dates(date(2023, 1, 31), AS_OF)
 RANK_BEFORE = date(2024, 1, 2)
 
 
@@ -166,3 +167,43 @@ def rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 def repo_activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longest and current runs of consecutive commit days per repository."""
     return activity.activity_streaks(Layers(spark, data_dir).commit_events, AS_OF)
+
+
+def commit_message_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly distribution of the lengths of commit messages' first lines."""
+    return commit_details.message_lengths(Layers(spark, data_dir).raw.commits)
+
+
+def code_churn_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines changed per repository and month, and its share of all changes of the month."""
+    layers = Layers(spark, data_dir)
+    return commit_details.monthly_churn(layers.commit_events, layers.raw.table("raw_commit_stats"))
+
+
+def commit_issue_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Issues and pull requests mentioned in commit messages, dead mentions included."""
+    raw = Layers(spark, data_dir).raw
+    return commit_details.issue_mentions(raw.commits, raw.pull_requests, raw.issues)
+
+
+def pr_review_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Waiting times for a first review, and merges without one, per repository."""
+    layers = Layers(spark, data_dir)
+    return activity.pr_review_latency(layers.pull_requests, layers.raw.table("raw_pull_request_events"))
+
+
+def repository_star_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stars and star gain of every repository at every export."""
+    return history.star_history(Layers(spark, data_dir).raw.repositories)
+
+
+def repo_weekly_scores_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score and rank of every repository in each week of the year, each seeing only its past."""
+    layers = Layers(spark, data_dir)
+    scores = scoring.scores_over_time(layers.dim_repository, layers.fact_repo_activity, HISTORY_DATES)
+    return publish(scores.select("as_of", "repo_id", "score_global", "repo_rank"), "repo_weekly_scores_history")
+
+
+def score_option_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How ranks change with exact ties, and with unknown close times scored worst."""
+    return scoring.compare_options(publish(Layers(spark, data_dir).scoring_repositories, "score_option_comparison", "scores"))

@@ -49,6 +49,12 @@ def dim_contributor(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(marts.dim_contributor(layers.stg_commits, layers.stg_pull_requests), "dim_contributor")
 
 
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar of the five years up to the last day with activity, written as a table."""
+    raw = Layers(spark, data_dir).raw
+    return publish(marts.dim_date(marts.activity_calendar(raw.commits, raw.pull_requests, raw.issues)), "dim_date")
+
+
 def fact_repo_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily activity fact, written as a table."""
     return publish(Layers(spark, data_dir).fact_repo_activity, "fact_repo_activity")
