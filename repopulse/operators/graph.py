@@ -123,6 +123,8 @@ def weighted_pagerank(commits: DataFrame, damping: float = 0.85, tol: float = 1e
         )
         if change < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {change} after {done} sweeps; raise max_sweeps or tol")
     return login_r.select(F.lit("login").alias("node_type"), F.col("author_login").alias("node_id"), F.col("rl").alias("rank")).unionByName(
         repo_r.select(F.lit("repo").alias("node_type"), F.col("repo_full_name").alias("node_id"), F.col("rr").alias("rank"))
     )

@@ -109,16 +109,17 @@ def merge_features(prs: DataFrame, commits: DataFrame, repos: DataFrame) -> Data
 
     History counts use only earlier events: pull requests opened and merged
     before this one opened (by author and by repository) and the author's
-    commits to the repository before it opened.
+    commits to the repository before it opened.  A pull request of an unknown
+    account has no author history.
     """
-    base = prs.where(F.col("user_login").isNotNull())
-    by_author = _prior_counts(base.withColumnRenamed("user_login", "_g"), "_g", "author")
-    by_repo = _prior_counts(base.withColumn("_g", F.col("repo_full_name")), "_g", "repo")
+    known = prs.where(F.col("user_login").isNotNull())
+    by_author = _prior_counts(known.withColumnRenamed("user_login", "_g"), "_g", "author")
+    by_repo = _prior_counts(prs.withColumn("_g", F.col("repo_full_name")), "_g", "repo")
     commit_events = commits.where(F.col("author_login").isNotNull()).select(
         F.concat_ws("\u0000", "repo_full_name", "author_login").alias("_g"), F.col("author_date").alias("t"),
         F.lit(0).alias("kind"), F.lit(None).cast("long").alias("pr_number"), F.lit(1).alias("w"),
     )
-    pr_events = base.select(
+    pr_events = known.select(
         F.concat_ws("\u0000", "repo_full_name", "user_login").alias("_g"), F.col("created_at").alias("t"),
         F.lit(1).alias("kind"), "pr_number", F.lit(0).alias("w"),
     )
@@ -128,12 +129,12 @@ def merge_features(prs: DataFrame, commits: DataFrame, repos: DataFrame) -> Data
     )
     stars = repos.select(F.col("full_name").alias("repo_full_name"), F.log1p(F.coalesce("stargazers_count", F.lit(0))).alias("log_stars"))
     return (
-        base.select("repo_full_name", "pr_number", "created_at", "closed_at", "merged_at", F.coalesce("draft", F.lit(False)).cast("double").alias("is_draft"))
-        .join(by_author, ["repo_full_name", "pr_number"])
+        prs.select("repo_full_name", "pr_number", "created_at", "closed_at", "merged_at", F.coalesce("draft", F.lit(False)).cast("double").alias("is_draft"))
+        .join(by_author, ["repo_full_name", "pr_number"], "left")
         .join(by_repo, ["repo_full_name", "pr_number"])
         .join(prior_commits, ["repo_full_name", "pr_number"], "left")
         .join(stars, "repo_full_name", "left")
-        .fillna(0.0, ["author_repo_prior_commits", "log_stars"])
+        .fillna(0.0, ["author_prior_prs", "author_prior_merged", "author_repo_prior_commits", "log_stars"])
         .withColumn("label", F.when(F.col("closed_at").isNotNull(), F.col("merged_at").isNotNull().cast("double")))
     )
 

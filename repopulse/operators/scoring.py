@@ -132,13 +132,13 @@ def weighted_score(df: DataFrame, weights: tuple[float, ...] = DEFAULT_WEIGHTS)
     return df.withColumn("score_global", total)
 
 
-def rank_by_score(df: DataFrame, score: str = "score_global", groups: list[str] | None = None) -> DataFrame:
+def rank_by_score(df: DataFrame, score: str = "score_global", groups: list[str] | None = None, n: int = 10) -> DataFrame:
     """``repo_rank`` = 1 + rows with a greater score; ties share a rank.
 
-    The score is a function of four deciles, so it takes at most 10^4 values:
-    the histogram the rank is computed from is small by construction.
+    The score is a function of four ``n``-tiles, so it takes at most ``n``^4
+    values: up to deciles, the histogram behind the rank is small enough to broadcast.
     """
-    return rank_desc(df, score, "repo_rank", groups=groups, small=True)
+    return rank_desc(df, score, "repo_rank", groups=groups, small=n <= 10)
 
 
 def score(base: DataFrame, n: int = 10, weights: tuple[float, ...] = DEFAULT_WEIGHTS, groups: list[str] | None = None) -> DataFrame:
@@ -153,7 +153,7 @@ def score(base: DataFrame, n: int = 10, weights: tuple[float, ...] = DEFAULT_WEI
         base.transform(lambda d: decile_ranks(d, n, groups))
         .transform(lambda d: sub_scores(d, n))
         .transform(lambda d: weighted_score(d, weights))
-        .transform(lambda d: rank_by_score(d, groups=groups))
+        .transform(lambda d: rank_by_score(d, groups=groups, n=n))
     )
 
 

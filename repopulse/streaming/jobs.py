@@ -74,7 +74,8 @@ class StreamResult:
 def stream_daily_commit_counts(spark: SparkSession, paths: StreamPaths, schema: T.StructType, delay: str = "3 days") -> StreamResult:
     """Daily commit counts per repository by committer date, with a watermark of ``delay``.
 
-    A commit counts once, at its first arrival; rows older than the
+    A commit counts once, at its first arrival, whatever date a later copy
+    states: it is remembered until ``delay`` after its own date; rows older than the
     watermark in force when their batch starts are dropped and counted.
     Each batch's updated counts are appended as a new slice of the result;
     the current count of a day is its slice from the latest batch.
@@ -84,8 +85,7 @@ def stream_daily_commit_counts(spark: SparkSession, paths: StreamPaths, schema:
         .where(F.col("sha").isNotNull() & F.col("committer_date").isNotNull())
         .withColumn("_event", utc_instant(F.col("committer_date")))
         .withWatermark("_event", delay)
-        # The event time is part of the key so that state older than the watermark can be dropped.
-        .dropDuplicates(["repo_full_name", "sha", "_event"])
+        .dropDuplicatesWithinWatermark(["repo_full_name", "sha"])
     )
     # UTC day windows hold exactly one calendar date of the wall-clock committer date.
     counts = stream.groupBy(

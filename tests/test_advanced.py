@@ -155,7 +155,7 @@ def test_clusters_assign_each_repository_to_its_nearest_centre(spark):
 def test_merge_classifier_scores_every_open_pull_request(spark):
     data = sf_dir("sf0.01")
     scored = predictive.pr_merge_classifier(spark, data)
-    _, open_prs = duckdb_rows("WITH p AS (" + reference_sql("_prs") + ") SELECT count(*) FROM p WHERE closed_at IS NULL AND user_login IS NOT NULL", data)
+    _, open_prs = duckdb_rows("WITH p AS (" + reference_sql("_prs") + ") SELECT count(*) FROM p WHERE closed_at IS NULL", data)
     assert scored.count() == open_prs[0][0]
     assert scored.where((F.col("merge_probability") < 0) | (F.col("merge_probability") > 1)).count() == 0
 
