@@ -4,8 +4,9 @@ The two-run jobs replay the exports as the weekly loader sees them: run 1 has
 the files taken on or before :data:`FIRST_RUN_THROUGH`, run 2 the later ones
 (or all files, when the loader rereads everything).  Each run commits a
 version of a :class:`~repopulse.sources.tables.VersionedTable` under a fixed
-run id, so a job restarted after a stop skips the runs it already committed
-and never applies one twice.
+run id.  The jobs that keep a table take the ``folder`` that holds it: called
+again with the same folder after a stop, they skip the runs already committed
+and never apply one twice.  Without it they start a new table.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from repopulse.sources.tables import VersionedTable
 from repopulse.sources.workspace import new_run_dir, publish
 
 FIRST_RUN_THROUGH = date(2023, 10, 30)
+#: Stands for the last export of an empty table: it sorts before every file name.
+NO_EXPORT = "0"
 
 
 def exported_through(df: DataFrame, last: date) -> DataFrame:
@@ -36,8 +39,8 @@ def exported_after(df: DataFrame, last: date) -> DataFrame:
     return df.where(export_date(F.col("export_file")) > F.lit(last))
 
 
-def _table(spark: SparkSession, job: str, name: str) -> VersionedTable:
-    return VersionedTable(spark, f"{new_run_dir(spark, job)}/{name}")
+def _table(spark: SparkSession, job: str, name: str, folder: str | None = None) -> VersionedTable:
+    return VersionedTable(spark, f"{folder or new_run_dir(spark, job)}/{name}")
 
 
 # ---------------------------------------------------------------- bronze loads
@@ -89,20 +92,20 @@ def load_upsert_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- silver maintenance
 
 
-def stg_commits_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_commits_incremental(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Commit staging kept by appending only commits newer than its latest author date."""
     raw = Layers(spark, data_dir).raw.commits
-    table = _table(spark, "stg_commits_incremental", "stg_commits")
+    table = _table(spark, "stg_commits_incremental", "stg_commits", folder)
     table.commit(staging.stg_commits(exported_through(raw, FIRST_RUN_THROUGH)), "replace", "run-1")
     fresh = history.incremental_append(table.read(), staging.stg_commits(raw), "author_date")
     table.commit(fresh, "append", "run-2")
     return table.read()
 
 
-def stg_issues_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_issues_incremental_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Issue staging kept by merging rows updated after its latest update time."""
     raw = Layers(spark, data_dir).raw.issues
-    table = _table(spark, "stg_issues_incremental_merge", "stg_issues")
+    table = _table(spark, "stg_issues_incremental_merge", "stg_issues", folder)
     table.commit(staging.stg_issues(exported_through(raw, FIRST_RUN_THROUGH)), "replace", "run-1")
     # Keep the export file and label text next to each cleaned row to break ties on updated_at.
     tagged = raw.withColumn("_labels", F.array_join("labels", "\u001f"))
@@ -115,15 +118,27 @@ def stg_issues_incremental_merge(spark: SparkSession, data_dir: str) -> DataFram
 # ---------------------------------------------------------------- repository history
 
 
-def repository_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type-2 history of repositories built from every export, committed once per export set."""
-    raw = Layers(spark, data_dir).raw.repositories
-    table = _table(spark, "repository_snapshot", "snap_repositories")
-    last = raw.select(F.max("export_file")).first()[0]
-    table.commit(history.snapshot_history(raw), "replace", run_id=f"through-{last}")
+def update_snapshot(table: VersionedTable, raw_repositories: DataFrame) -> DataFrame:
+    """Fold the exports that the history has not seen into it, as one commit, and return it.
+
+    The commit is named for the last export it holds, so a stop leaves the
+    history before it whole, and the next call goes on from there.
+    """
+    head = table.head()
+    fresh = raw_repositories if head is None else raw_repositories.where(F.col("export_file") > head.run_id)
+    last = fresh.select(F.max("export_file")).first()[0]
+    if head is None:
+        table.commit(history.snapshot_history(fresh), "replace", last or NO_EXPORT)
+    elif last is not None:
+        table.commit(history.extend_history(table.read(), fresh), "replace", last)
     return table.read()
 
 
+def repository_snapshot(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Type-2 history of repositories, brought up to the latest export."""
+    return update_snapshot(_table(spark, "repository_snapshot", "snap_repositories", folder), Layers(spark, data_dir).raw.repositories)
+
+
 def repository_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attributes that changed in each repository version after the first."""
     raw = Layers(spark, data_dir).raw.repositories

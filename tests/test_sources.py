@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import types as T
 
 from repopulse.sources import loads
-from repopulse.sources.csv import read_exports
+from repopulse.sources.csv import read_exports, read_undeclared
+from repopulse.sources.tables import VersionedTable
 
 SCHEMA = T.StructType([
     T.StructField("k", T.StringType()), T.StructField("m", T.StringType()), T.StructField("z", T.LongType()),
@@ -47,3 +48,34 @@ def test_ingest_skips_missing_files_and_rejects_unknown_strategies(spark):
     assert refresh == {"t": ("FULL", 2)}
     with pytest.raises(ValueError):
         loads.ingest(spark, [loads.LoadSpec("t", f"{folder}/t_*.csv", ("k",), "merge", schema)], bronze)
+
+
+def test_columns_without_a_schema_get_the_type_that_fits_all_values(spark):
+    folder = tempfile.mkdtemp(prefix="undeclared-")
+    # Made-up values: each column but the last two has one that rules out the narrower types.
+    _write(folder, "x_20240101.csv", "flag,n,big,x,day,at,code,none\nTRUE,+1,1,1,2024-01-01,2024-01-01,1,\nfalse,-2,99999999999999999999,2.5e3,2024-02-29,2024-01-01T05:06:07,2024-02-30,\n")
+    wide = [f"w{i}" for i in range(300)]
+    _write(folder, "x_20240108.csv", ",".join(["n", *wide]) + "\n7" + ",0" * 299 + ",last\n")
+    rows, found = read_undeclared(spark, f"{folder}/x_*.csv")
+    types = {r.column_name: (r.column_type, r.filled_rows) for r in found.collect()}
+    assert len(types) == 308 and types["w299"] == ("string", 1) and types["w0"] == ("bigint", 1)
+    assert {c: types[c] for c in ("flag", "n", "big", "x", "day", "at", "code", "none")} == {
+        "flag": ("boolean", 2), "n": ("bigint", 3), "big": ("double", 2), "x": ("double", 2), "day": ("date", 2),
+        "at": ("timestamp_ntz", 2), "code": ("string", 2), "none": ("string", 0),
+    }
+    by_n = {r.n: r for r in rows.collect()}
+    assert by_n[7].w299 == "last" and by_n[7].flag is None and by_n[-2].x == 2500.0 and by_n[1].export_file == "x_20240101.csv"
+
+
+@pytest.mark.parametrize("strategy", ["append", "upsert"])
+def test_loads_without_a_schema_follow_new_columns_and_types(spark, strategy):
+    folder = tempfile.mkdtemp(prefix="evolve-")
+    specs = [loads.LoadSpec("t", f"{folder}/t_*.csv", ("k",), strategy)]
+    _write(folder, "t_20240101.csv", "k,v\n1,10\n")
+    first = loads.ingest(spark, specs, f"{folder}/bronze", run_id="a").collect()
+    _write(folder, "t_20240108.csv", "k,v,extra\n2,2.5,new\n")
+    loads.ingest(spark, specs, f"{folder}/bronze", run_id="b")
+    table = VersionedTable(spark, f"{folder}/bronze/t").read()
+    assert dict(table.dtypes)["v"] == "double"
+    assert sorted((r.k, r.v, r.extra) for r in table.collect()) == [(1, 10.0, None), (2, 2.5, "new")]
+    assert loads.ingest(spark, specs, f"{folder}/bronze", run_id="a").collect() == first and first[0].mode == "CREATE"
