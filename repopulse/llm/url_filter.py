@@ -9,6 +9,8 @@ allows is blocked.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,19 +52,22 @@ def spread(seeds: DataFrame, links: DataFrame, damping: float = 0.7, least: floa
     """Personalised PageRank of every host that the seeds reach.
 
     ``seeds`` has ``host`` and ``weight``; ``links`` has ``source``, ``target``
-    and ``links``.  The sum over all walks is built up by their length, until
-    the walks of one length carry less than ``least`` of the seeds' weight.
-    Their share falls by ``damping`` each time, which bounds the rounds.
+    and ``links``.  The sum over all walks is built up by their length.  Each
+    link passes on ``damping`` of a walk's weight, so the walks of a length
+    carry at most a known share of their own seed's weight; those of less than
+    ``least`` are left out.  The longest walk thus depends on the damping alone,
+    not on how many other seeds there are.
     """
     out = links.groupBy("source").agg(F.sum("links").alias("all"))
     arcs = checkpointed(links.join(out, "source").select("source", "target", (damping * F.col("links") / F.col("all")).alias("share")))
     walks = checkpointed(seeds.where("weight > 0").select("host", ((1 - damping) * F.col("weight")).alias("weight")))
-    ranks, start = walks, walks.agg(F.sum("weight")).first()[0] or 0.0
-    while True:
+    ranks = walks
+    for _ in range(math.ceil(math.log(least, damping))):
         walks = checkpointed(walks.join(arcs, F.col("host") == F.col("source")).groupBy(F.col("target").alias("host")).agg(F.sum(F.col("weight") * F.col("share")).alias("weight")))
-        if (walks.agg(F.sum("weight")).first()[0] or 0.0) <= least * start:
-            return ranks.groupBy("host").agg(F.sum("weight").alias("rank"))
+        if walks.isEmpty():
+            break
         ranks = ranks.union(walks)
+    return ranks.groupBy("host").agg(F.sum("weight").alias("rank"))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_col: str = "url", html_col: str = "html", threshold: float = 0.5) -> DataFrame:

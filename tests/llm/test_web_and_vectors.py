@@ -31,6 +31,13 @@ def test_rules_and_trust_decide(spark):
     }
 
 
+def test_distrust_does_not_fade_in_a_large_table(spark):
+    blocked = [(k, f"http://bad{k}.com/de/1", None) for k in range(2000)]
+    pages = spark.createDataFrame([*blocked, (2000, "http://fan.net/1", '<a href="http://bad0.com/x">')], "page_id long, url string, html string")
+    fan = url_filter.judge_urls(pages, {"com/de/": "block"}).where("page_id = 2000").first()
+    assert fan.verdict == "block" and fan.distrust == pytest.approx(0.3 * 0.7)
+
+
 @pytest.mark.parametrize("noise", [0.01, 0.018])
 def test_vector_links_match_brute_force(spark, noise):
     rng = np.random.default_rng(5)
