@@ -38,18 +38,32 @@ SPELLINGS = {
     "per cent": "percent",
     "https": "http",
 }
-#: Sentences that put a work under a licence.
-NOTICES = {
-    "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
-    "This work is licensed under the Apache License, Version 2.0.": "Apache-2.0",
-    "Released under the MIT License.": "MIT",
-    "Licensed under the MIT License.": "MIT",
-    "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0-only",
-    "Licensed under the GNU General Public License, version 3.": "GPL-3.0-only",
-    "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
-    "Licensed under CC BY 4.0.": "CC-BY-4.0",
-    "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+#: How sentences that put a work under a licence begin, and the names that end them.
+OPENINGS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under", "This project is licensed under", "This software is licensed under")
+NAMES = {
+    "the Apache License, Version 2.0": "Apache-2.0",
+    "the Apache License 2.0": "Apache-2.0",
+    "the Apache License, Version 2.0 (the License)": "Apache-2.0",
+    "the MIT License": "MIT",
+    "the ISC License": "ISC",
+    "the BSD 2-Clause License": "BSD-2-Clause",
+    "the BSD 3-Clause License": "BSD-3-Clause",
+    "the GNU General Public License, version 2": "GPL-2.0-only",
+    "the GNU General Public License, version 3": "GPL-3.0-only",
+    "the GNU Lesser General Public License, version 2.1": "LGPL-2.1-only",
+    "the GNU Lesser General Public License, version 3": "LGPL-3.0-only",
+    "the Mozilla Public License, version 2.0": "MPL-2.0",
+    "CC0 1.0": "CC0-1.0",
+    "CC BY 4.0": "CC-BY-4.0",
+    "CC BY-SA 4.0": "CC-BY-SA-4.0",
+    "CC BY-NC 4.0": "CC-BY-NC-4.0",
+    "a Creative Commons Attribution 4.0 International License": "CC-BY-4.0",
+    "a Creative Commons Attribution-ShareAlike 4.0 International License": "CC-BY-SA-4.0",
+    "a Creative Commons Attribution-NonCommercial 4.0 International License": "CC-BY-NC-4.0",
 }
+NOTICES = {f"{opening} {name}.": licence for opening in OPENINGS for name, licence in NAMES.items()}
+#: Many licences go on with advice on their use, which copies often leave out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 
 _WORD, _COPYRIGHT = re.compile(r"[^\W_]+"), re.compile(r"[\W_]*(?:copyright\b|(?<=\()c\)|(?<=©))")
@@ -84,8 +98,11 @@ def digests(texts: DataFrame) -> DataFrame:
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """``licence_id`` and ``text`` of the licences and notices that come with the library."""
-    folder = resources.files("repopulse.llm").joinpath("licences")
-    texts = [(file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in folder.iterdir()]
+    files = [file for folder in ("licences", "notices") for file in resources.files("repopulse.llm").joinpath(folder).iterdir()]
+    texts = [(file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in files]
+    for name, text in texts[:]:
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        texts += [(name, terms), (name, terms + end)] if end else []
     return spark.createDataFrame(texts + [(name, notice) for notice, name in NOTICES.items()], "licence_id string, text string")
 
 

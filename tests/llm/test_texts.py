@@ -1,5 +1,7 @@
 """Text operators on small made-up tables, with odd rows: NULL, empty and repeated texts, and clashing column names."""
 
+from importlib import resources
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -103,6 +105,17 @@ def test_licences_match_whatever_their_spelling(spark):
     assert rows == {0: ("MIT", []), 1: (None, []), 2: (None, []), 3: (None, []), 4: (None, ["MIT"])}
 
 
+def test_whole_licences_are_known_with_and_without_their_advice(spark):
+    folder = resources.files("repopulse.llm").joinpath("licences")
+    gpl, apache = (folder.joinpath(f"{name}.txt").read_text("utf-8") for name in ("GPL-3.0-only", "Apache-2.0"))
+    assert len(gpl) > 30_000 and len(apache) > 10_000
+    header = '// Licensed under the Apache License, Version 2.0 (the "License");\n// you may not use this file except in compliance with the License.'
+    docs = documents(spark, [gpl, apache, gpl.partition("How to Apply")[0], apache.partition("APPENDIX")[0], gpl[:20_000], header])
+    rows = {r.doc_id: (r.licence_id, r.notices) for r in licences.find_licences(docs, licences.known_licences(spark)).collect()}
+    assert [rows[k][0] for k in range(6)] == ["GPL-3.0-only", "Apache-2.0", "GPL-3.0-only", "Apache-2.0", None, None]
+    assert rows[5][1] == ["Apache-2.0"]
+
+
 def test_pages_keep_their_layout():
     page = """<head><title>no</title></head><p>one <b>two</b><p>three<br>four<ul><li>a<li>b<ol><li>x</ol></ul>
     <table><tr><th>Name<th>Qty<tr><td>apple pie<td>3</table><div style="display:none">no</div><script>no</script>&amp; end"""
