@@ -1,6 +1,6 @@
 """Licence texts, found by the digest of their canonical form.
 
-Letter case, punctuation, white space, copyright lines and equivalent
+Letter case, punctuation, white space, copyright statements and equivalent
 spellings don't matter: two texts that differ in nothing else have one digest.
 A document is a licence if its entire text has the digest of a known one.  The
 same lookup on each line of a document finds notices, the sentences that name
@@ -65,22 +65,34 @@ NOTICES = {f"{opening} {name}.": licence for opening in OPENINGS for name, licen
 #: Many licences go on with advice on their use, which copies often leave out.
 _END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
-
-_WORD, _COPYRIGHT = re.compile(r"[^\W_]+"), re.compile(r"[\W_]*(?:copyright\b|(?<=\()c\)|(?<=©))")
+_WORD = re.compile(r"[^\W_]+")
+#: Words that follow "copyright", or the item mark "(c)", where a licence speaks of it and names nobody.
+_PROSE = (
+    r"also|and|are|claims?|disclaimers?|doctrines?|holders?|if|including|infringement|interests?|laws?|licen[cs]\w*|like|line|more|notices?|of|on|or|owner\w*"
+    r"|patents?|permissions?|protect\w*|representations|resulting|statements?|then|those|treaty|under|you"
+)
+#: A line that says whose the copyright is: the word or sign, then a sign, a year, a placeholder or a name.
+_COPYRIGHT = re.compile(
+    rf"[\W_]*(?:©|copyright\W*(?:\(c\)|©|[\d<\[{{])|copyright\b(?!\W*(?:(?:{_PROSE})\b|the(?:\W+(?:software|library|program)\b|\W*$)|$))"
+    rf"|(?<=\()c\)(?!\W*(?:(?:{_PROSE}|the)\b|$)))"
+)
+
+
+def _usual(words: str) -> str:
+    words = f" {words} "
+    for spelling, usual in SPELLINGS.items():
+        words = words.replace(f" {spelling} ", f" {usual} ")
+    return words
 
 
-def canonical(text: str | None) -> list[str]:
-    """The words that identify a licence text, one string for every line that has any."""
+def canonical(text: str | None) -> tuple[str, list[str]]:
+    """The words that identify a licence text: of the entire text, wherever its lines break, and of every line that has any."""
     lines = []
     for line in (text or "").lower().split("\n"):
         words = "" if _COPYRIGHT.match(line) else " ".join(_WORD.findall(line))
         if words:
             lines.append(words)
-    # Words that stand apart only by line breaks count as neighbours in the spellings below.
-    whole = " " + " \n ".join(lines) + " "
-    for spelling, usual in SPELLINGS.items():
-        whole = whole.replace(f" {spelling} ", f" {usual} ")
-    return [x for line in whole.split("\n") if (x := line.strip())]
+    return _usual(" ".join(lines)).strip(), [x.strip() for x in _usual(" \n ".join(lines)).split("\n") if x.strip()]
 
 
 def digests(texts: DataFrame) -> DataFrame:
@@ -88,9 +100,9 @@ def digests(texts: DataFrame) -> DataFrame:
 
     def digested(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            lines = [canonical(t) for t in frame["text"]]
-            whole = [sha256(" ".join(x).encode()).hexdigest() if x else None for x in lines]
-            yield frame.drop(columns="text").assign(digest=whole, parts=[list({sha256(x.encode()).hexdigest() for x in each}) for each in lines])
+            found = [canonical(t) for t in frame["text"]]
+            whole = [sha256(words.encode()).hexdigest() if words else None for words, _ in found]
+            yield frame.drop(columns="text").assign(digest=whole, parts=[list({sha256(x.encode()).hexdigest() for x in lines}) for _, lines in found])
 
     kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in texts.drop("text").schema)
     return texts.mapInPandas(digested, f"{kept}, digest string, parts array<string>")

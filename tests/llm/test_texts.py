@@ -1,5 +1,6 @@
 """Text operators on small made-up tables, with odd rows: NULL, empty and repeated texts, and clashing column names."""
 
+import textwrap
 from importlib import resources
 
 import numpy as np
@@ -116,6 +117,16 @@ def test_whole_licences_are_known_with_and_without_their_advice(spark):
     assert rows[5][1] == ["Apache-2.0"]
 
 
+def test_licences_keep_their_words_wherever_lines_break():
+    for file in resources.files("repopulse.llm").joinpath("licences").iterdir():
+        text = file.read_text("utf-8")
+        for width in range(75, 121, 5):
+            wrapped = "\n".join(textwrap.fill(line, width, break_long_words=False, break_on_hyphens=False) for line in text.split("\n"))
+            assert licences.canonical(wrapped)[0] == licences.canonical(wrapped.upper())[0] == licences.canonical(text)[0], (file.name, width)
+    for line in ("Copyright 2020 Jane Doe", "(c) Jane Doe", "# Copyright (C) <year> <owner>", "© Jane Doe", "copyright the Doe authors", "Copyright [yyyy] [name]"):
+        assert licences.canonical(line) == ("", [])
+
+
 def test_pages_keep_their_layout():
     page = """<head><title>no</title></head><p>one <b>two</b><p>three<br>four<ul><li>a<li>b<ol><li>x</ol></ul>
     <table><tr><th>Name<th>Qty<tr><td>apple pie<td>3</table><div style="display:none">no</div><script>no</script>&amp; end"""
