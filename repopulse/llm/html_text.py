@@ -20,9 +20,14 @@ from pyspark.sql import functions as F
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?>[^>"']+|"[^"]{0,5000}"|'[^']{0,5000}')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>?""", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+)))?""")
+#: A slash at the end belongs to such a value; otherwise it closes an element of a drawing or formula.
+_UNQUOTED = re.compile(r"""=\s*[^\s"'=]+$""")
 _SPACE = re.compile(r"[ \t\r\n\f]+")
 _NO_CONTENT = set("area base br col embed hr img input link meta param source track wbr".split())
-_HIDDEN = set("head script style template noscript title datalist object iframe audio video canvas svg math".split())
+_HIDDEN = set("head script style template noscript title datalist object iframe audio video canvas".split())
+#: Drawings and formulas are shown, but for these elements in them.
+_DRAWN = {"svg", "math"}
+_UNDRAWN = set("title desc defs metadata annotation annotation-xml".split())
 _PLAIN = set("script style title textarea iframe noscript".split())
 _SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr".split())
 _BLOCK = _SPACED | set("html body div article section nav header footer main aside address form fieldset legend li dt dd figcaption details summary caption center hgroup search menu tr thead tbody tfoot option optgroup".split())
@@ -107,6 +112,7 @@ def _close(element: _Element, stack: list[_Element], in_list: bool) -> None:
             table.rows.append(element.rows)
             outer.parts.extend(element.parts)
             return
+        element.parts += [1, (_table([element.rows]),)] if element.rows else []
     if tag == "table":
         rows = [r if isinstance(r, list) else [r] for r in element.rows]
         element.parts += [1, (_table(rows),)] if rows else []
@@ -116,6 +122,8 @@ def _close(element: _Element, stack: list[_Element], in_list: bool) -> None:
     if tag in ("blockquote", "dd"):
         element.parts = deque([("  " + _layout(element.parts).replace("\n", "\n  "),)])
     breaks = [2 if tag in _SPACED else 1] if tag in _BLOCK else []
+    if tag == "text" and any(e.tag == "svg" for e in stack):  # each label of a drawing has its own place
+        breaks = [1]
     if tag in ("ul", "ol") and in_list:
         breaks = [1]
     outer.parts += breaks
@@ -174,7 +182,13 @@ def render(html: str | None) -> str:
             stack[-1].parts.append(2)
         if tag in _NO_CONTENT:
             continue
-        element = _Element(tag, stack[-1].shown and _shown(tag, attributes))
+        drawn = opened["svg"] or opened["math"]
+        if (drawn or tag in _DRAWN) and attributes.endswith("/") and not _UNQUOTED.search(attributes):
+            if tag in _DRAWN or next(e.tag for e in reversed(stack) if e.tag in _DRAWN | {"foreignobject"}) in _DRAWN:
+                continue
+        if stack[-1].tag in ("mfrac", "mtr"):  # numbers above or beside each other are not one number
+            stack[-1].parts.append(" ")
+        element = _Element(tag, stack[-1].shown and _shown(tag, attributes) and not (drawn and tag in _UNDRAWN))
         if tag == "li":
             around = next((e for e in reversed(stack) if e.tag in ("ul", "ol", "menu")), stack[0])
             around.count += 1

@@ -132,3 +132,12 @@ def test_pages_keep_their_layout():
     <table><tr><th>Name<th>Qty<tr><td>apple pie<td>3</table><div style="display:none">no</div><script>no</script>&amp; end"""
     assert html_text.render(page) == "one two\n\nthree\nfour\n\n- a\n- b\n  1. x\n\nName       Qty\napple pie  3\n\n& end"
     assert html_text.render(None) == html_text.render("") == ""
+
+
+def test_pages_keep_formulas_labels_and_rows_without_a_table():
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow><annotation>no</annotation></semantics></math>"
+    assert html_text.render(f"<p>so {formula} holds") == "so x= 1 2 holds"
+    drawing = '<svg><title>no</title><defs/><desc>no</desc><defs><text>no</text></defs><path d="M0"/><text x="1">Sales</text><text>Costs</text></svg>'
+    assert html_text.render(f"<p>before{drawing}after") == "before\nSales\nCosts\nafter"
+    assert html_text.render("a <svg><title/><path/></svg> b<svg/> c") == "a b c"
+    assert html_text.render("<div><tr><td>text</td><td>more</td></tr></div>end") == "text  more\nend"
