@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repopulse.llm import decontamination, html_text, language, licences, near_duplicates, near_vectors, packing, quality, url_filter, warc
+from repopulse.llm import decontamination, exact_duplicates, html_text, language, licences, near_duplicates, near_vectors, packing, periodic_runs, quality, ranked_search, url_filter, warc
 from repopulse.sources.workspace import new_run_dir
 
 #: Hosts and paths with a settled verdict.
@@ -84,3 +84,25 @@ def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of near-duplicate embeddings with the same label."""
     return near_vectors.near_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def run_summaries(docs: DataFrame) -> DataFrame:
+    """Per document, how many periodic runs it has, the one with most periods, and digests of all runs and of the text without their repeats."""
+    found = periodic_runs.collapse_runs(docs)
+    # Fractions are compared as products of whole numbers; of equal ones the first run stays.
+    most = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, r: F.when(r.length * best.period > best.length * r.period, r).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start.cast("string"), r.length.cast("string"), r.period.cast("string")), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period", F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of equal texts of every document, and which one stays."""
+    return exact_duplicates.exact_duplicates(_table(spark, data_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
