@@ -27,6 +27,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 #: The id that ends every document.
 END_OF_DOCUMENT = 1
@@ -45,6 +46,20 @@ def tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={"<|endoftext|>": len(ranks)})
 
 
+@lru_cache(maxsize=1)
+def patient_tokenizer(path: str) -> Tokenizer:
+    """The same encoding from its JSON file: several times slower, but without a limit on white space."""
+    return Tokenizer.from_file(path)
+
+
+def token_ids(text: str, path: str) -> list[int]:
+    """The ids of a text of any length; ``path`` names the rank file, beside which the JSON file lies."""
+    try:
+        return tokenizer(path).encode(text, allowed_special="all")
+    except ValueError:  # a run of white space too long for the pattern that cuts the text
+        return patient_tokenizer(os.path.splitext(path)[0] + ".json").encode(text, add_special_tokens=False).ids
+
+
 def pack(lengths: list[int], longest: int, shortest: int) -> list[list[tuple[int, int, int]]]:
     """Sequences as lists of (document, start, length), longest first, each as long as a power of two.
 
@@ -106,11 +121,11 @@ def pack_documents(
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
 
     def packed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = tokenizer(os.path.join(os.environ.get("TOKENIZER_DIR", ""), ranks))
+        path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), ranks)
         pool, tokens, number = [], 0, TaskContext.get().partitionId() << 40
         for frame in frames:
             for name, text in zip(frame["id"], frame["text"]):
-                pool.append((name, np.array([*encoding.encode(text, allowed_special="all"), END_OF_DOCUMENT], "<u4")))
+                pool.append((name, np.array([*token_ids(text, path), END_OF_DOCUMENT], "<u4")))
                 tokens += len(pool[-1][1])
                 if tokens >= POOL_TOKENS or len(pool) >= POOL_DOCUMENTS:
                     rows, number = _packed(pool, number, longest, shortest, step_tokens)
