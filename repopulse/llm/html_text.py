@@ -18,11 +18,17 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?>[^>"']+|"[^"]{0,5000}"|'[^']{0,5000}')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>?""", re.S)
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?>[^>"']+|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>?""", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+)))?""")
 #: A slash at the end belongs to such a value; otherwise it closes an element of a drawing or formula.
 _UNQUOTED = re.compile(r"""=\s*[^\s"'=]+$""")
 _SPACE = re.compile(r"[ \t\r\n\f]+")
+_MAY_HIDE = re.compile(r"(?i)hidden|style")
+#: Parts of style sheets: what says how an element looks, a rule, comments and blocks of rules for other media, and a selector by tag, class or id.
+_LOOK = re.compile(r"(?:^|;)(display|visibility):([a-z-]+)")
+_RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
+_NOT_A_RULE = re.compile(r"/\*.*?\*/|@[^{};]*(?:;|\{(?:[^{}]*\{[^{}]*\})*[^{}]*\})", re.S)
+_SIMPLE = re.compile(r"[a-zA-Z][\w-]*|[a-zA-Z]?[\w-]*[.#][\w-]+")
 _NO_CONTENT = set("area base br col embed hr img input link meta param source track wbr".split())
 _HIDDEN = set("head script style template noscript title datalist object iframe audio video canvas".split())
 #: Drawings and formulas are shown, but for these elements in them.
@@ -46,10 +52,10 @@ _IN_HEAD = set("html head title meta link base script style template noscript".s
 class _Element:
     """An open element.  ``parts`` are text, preformatted text in a tuple, or the least number of line breaks."""
 
-    __slots__ = ("tag", "shown", "parts", "rows", "count", "mark")
+    __slots__ = ("tag", "shown", "visible", "parts", "rows", "count", "mark", "span")
 
-    def __init__(self, tag: str, shown: bool):
-        self.tag, self.shown, self.parts, self.rows, self.count, self.mark = tag, shown, deque(), [], 0, ""
+    def __init__(self, tag: str, shown: bool, visible: bool = True):
+        self.tag, self.shown, self.visible, self.parts, self.rows, self.count, self.mark, self.span = tag, shown, visible, deque(), [], 0, "", (1, 1)
 
 
 def _layout(parts: Iterable) -> str:
@@ -71,29 +77,73 @@ def _layout(parts: Iterable) -> str:
     return "".join(out)
 
 
-def _shown(tag: str, attributes: str) -> bool:
+def _look(style: str) -> dict[str, str]:
+    """The values of ``display`` and ``visibility`` in CSS declarations."""
+    return {m[1]: m[2] for m in _LOOK.finditer(_SPACE.sub("", style.lower()))}
+
+
+def _sheet(css: str) -> Iterator[tuple[str, dict[str, str]]]:
+    """What rules of a style sheet for a tag, a class or an id say about how elements look.
+
+    Rules for other media or for elements within others are left out.
+    """
+    for selectors, style in _RULE.findall(_NOT_A_RULE.sub("", css)):
+        for selector in selectors.split(","):
+            if _SIMPLE.fullmatch(selector.strip()):
+                yield selector.strip().lower(), _look(style)
+
+
+def _shown(tag: str, attributes: str, sheet: dict[str, dict[str, str]]) -> tuple[bool, bool | None]:
+    """Whether an element is shown with what it holds, and whether it is visible itself (None: as the one around it)."""
     if tag in _HIDDEN:
-        return False
-    if not attributes or not re.search(r"(?i)hidden|style", attributes):
-        return True
-    found = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(attributes)}
-    style = _SPACE.sub("", found.get("style", ""))
-    return "hidden" not in found and not (tag == "input" and found.get("type") == "hidden") and not re.search(r"display:none|visibility:(?:hidden|collapse)", style)
+        return False, None
+    if not sheet and tag != "dialog" and not (attributes and _MAY_HIDE.search(attributes)):
+        return True, None
+    found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
+    look = dict(sheet.get(tag, {}))
+    for name in [*(f".{c}" for c in found.get("class", "").lower().split()), "#" + found.get("id", "").lower()] if sheet else ():
+        look |= sheet.get(name, {}) | sheet.get(tag + name, {})
+    look |= _look(found.get("style", ""))
+    closed = "hidden" in found or tag == "input" and found.get("type", "").lower() == "hidden" or tag == "dialog" and "open" not in found
+    seen = look.get("visibility")
+    return not closed and look.get("display") != "none", None if seen is None else seen not in ("hidden", "collapse")
 
 
-def _table(rows: list[list[str]]) -> str:
-    """Cells in aligned columns; a cell of several lines keeps them."""
-    widths: list[int] = []
-    for row in rows:
-        widths += [0] * (len(row) - len(widths))
-        for k, cell in enumerate(row):
-            widths[k] = max(widths[k], *map(len, cell.split("\n")))
-    lines = []
+def _number(attributes: str, name: str) -> int | None:
+    """An attribute's whole number, if it has one."""
+    found = attributes and re.search(rf"""(?i)(?:^|\s){name}\s*=\s*["']?\s*(-?\d{{1,9}})""", attributes)
+    return int(found[1]) if found else None
+
+
+def _table(rows: list[list[tuple[str, int, int]]]) -> str:
+    """Cells in aligned columns, each a text with the columns and rows that it spans; one of several lines keeps them."""
+    placed, taken = [], {}
     for row in rows:
-        cells = [cell.split("\n") for cell in row]
-        for k in range(max(map(len, cells), default=0)):
-            lines.append("  ".join((c[k] if k < len(c) else "").ljust(w) for c, w in zip(cells, widths)).rstrip())
-    return "\n".join(lines)
+        column, cells = 0, []
+        for text, across, down in row:
+            while taken.get(column, 0):
+                column += 1
+            cells.append((column, across, text.split("\n")))
+            taken |= {k: down for k in range(column, column + across)}
+            column += across
+        placed.append(cells)
+        taken = {k: n - 1 for k, n in taken.items() if n > 1}
+    widths: dict[int, int] = {}
+    for column, across, lines in sorted((c for cells in placed for c in cells), key=lambda c: c[1]):
+        held = sum(widths.get(k, 0) for k in range(column, column + across)) + 2 * (across - 1)
+        last = column + across - 1  # what a cell needs beyond its columns widens the last one
+        widths[last] = widths.get(last, 0) + max(0, max(map(len, lines)) - held)
+    starts, at = {}, 0
+    for column in range(max(widths, default=-1) + 1):
+        starts[column], at = at, at + widths.get(column, 0) + 2
+    drawn = []
+    for cells in placed:
+        for k in range(max((len(lines) for _, _, lines in cells), default=0)):
+            line = ""
+            for column, _, lines in cells:
+                line = line.ljust(starts[column]) + lines[k] if k < len(lines) and lines[k] else line
+            drawn.append(line.rstrip())
+    return "\n".join(drawn)
 
 
 def _close(element: _Element, stack: list[_Element], in_list: bool) -> None:
@@ -104,7 +154,7 @@ def _close(element: _Element, stack: list[_Element], in_list: bool) -> None:
     if tag in _CELLS:
         row = next((e for e in reversed(stack) if e.tag in ("tr", "table")), None)
         if row:
-            row.rows.append(_layout(element.parts))
+            row.rows.append((_layout(element.parts), *element.span))
             return
     if tag == "tr":
         table = next((e for e in reversed(stack) if e.tag == "table"), None)
@@ -118,7 +168,7 @@ def _close(element: _Element, stack: list[_Element], in_list: bool) -> None:
         element.parts += [1, (_table(rows),)] if rows else []
     if tag == "li":
         lines = _layout(element.parts)
-        element.parts = deque([(element.mark + lines.replace("\n", "\n" + " " * len(element.mark)),)])
+        element.parts = deque() if not lines and not element.visible else deque([(element.mark + lines.replace("\n", "\n" + " " * len(element.mark)),)])
     if tag in ("blockquote", "dd"):
         element.parts = deque([("  " + _layout(element.parts).replace("\n", "\n  "),)])
     breaks = [2 if tag in _SPACED else 1] if tag in _BLOCK else []
@@ -140,9 +190,10 @@ def render(html: str | None) -> str:
     html = html or ""
     stack, at = [_Element("", True)], 0
     opened: Counter[str] = Counter()
+    sheet: dict[str, dict[str, str]] = {}
 
     def add(text: str) -> None:
-        if text and stack[-1].shown:
+        if text and stack[-1].shown and stack[-1].visible:
             text = unescape(text)
             stack[-1].parts.append((text,) if opened["pre"] else text)
 
@@ -188,16 +239,27 @@ def render(html: str | None) -> str:
                 continue
         if stack[-1].tag in ("mfrac", "mtr"):  # numbers above or beside each other are not one number
             stack[-1].parts.append(" ")
-        element = _Element(tag, stack[-1].shown and _shown(tag, attributes) and not (drawn and tag in _UNDRAWN))
+        shown, visible = _shown(tag, attributes, sheet)
+        element = _Element(tag, stack[-1].shown and shown and not (drawn and tag in _UNDRAWN), stack[-1].visible if visible is None else visible)
+        if tag in _CELLS and "span" in attributes.lower():
+            element.span = tuple(min(max(_number(attributes, name) or 1, 1), 1000) for name in ("colspan", "rowspan"))
+        if tag == "ol":
+            first = _number(attributes, "start")
+            element.count = 0 if first is None else first - 1
         if tag == "li":
             around = next((e for e in reversed(stack) if e.tag in ("ul", "ol", "menu")), stack[0])
-            around.count += 1
+            value = _number(attributes, "value")
+            around.count = around.count + 1 if value is None else value
             element.mark = f"{around.count}. " if around.tag == "ol" else "- "
         stack.append(element)
         opened[tag] += 1
         if tag in _PLAIN:
             end = re.compile(f"</{re.escape(tag)}\\s*>", re.I).search(html, at)
-            add(html[at : end.start() if end else len(html)])
+            inside = html[at : end.start() if end else len(html)]
+            add(inside)
+            if tag == "style":
+                for selector, look in _sheet(inside):
+                    sheet[selector] = sheet.get(selector, {}) | look
             at = end.end() if end else len(html)
             close_to(len(stack) - 1)
     add(html[at:])
