@@ -9,7 +9,8 @@ allows is blocked.
 
 from __future__ import annotations
 
-import math
+from itertools import count
+from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,19 +55,24 @@ def spread(seeds: DataFrame, links: DataFrame, damping: float = 0.7, least: floa
     ``seeds`` has ``host`` and ``weight``; ``links`` has ``source``, ``target``
     and ``links``.  The sum over all walks is built up by their length.  Each
     link passes on ``damping`` of a walk's weight, so the walks of a length
-    carry at most a known share of their own seed's weight; those of less than
-    ``least`` are left out.  The longest walk thus depends on the damping alone,
-    not on how many other seeds there are.
+    carry at most a known share of their own seed's weight.  Walks go on until
+    that share is below ``least`` and they reach no new host, so that distant
+    hosts get their rank too, however small, and whatever other seeds there are.
     """
     out = links.groupBy("source").agg(F.sum("links").alias("all"))
     arcs = checkpointed(links.join(out, "source").select("source", "target", (damping * F.col("links") / F.col("all")).alias("share")))
     walks = checkpointed(seeds.where("weight > 0").select("host", ((1 - damping) * F.col("weight")).alias("weight")))
     ranks = walks
-    for _ in range(math.ceil(math.log(least, damping))):
+    for length in count(1):
         walks = checkpointed(walks.join(arcs, F.col("host") == F.col("source")).groupBy(F.col("target").alias("host")).agg(F.sum(F.col("weight") * F.col("share")).alias("weight")))
         if walks.isEmpty():
             break
+        settled = length >= log(least, damping) and walks.join(ranks, "host", "left_anti").isEmpty()
         ranks = ranks.union(walks)
+        if length % 10 == 0:  # keeps the plan short
+            ranks = checkpointed(ranks.groupBy("host").agg(F.sum("weight").alias("weight")))
+        if settled:
+            break
     return ranks.groupBy("host").agg(F.sum("weight").alias("rank"))
 
 
