@@ -62,13 +62,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "archived_pages") + "/warc"
     warc.write_captures(_table(spark, data_dir, "pages"), path)
     captures = warc.assemble_captures(warc.read_records(spark, path, blocks=("metadata",)))
-    about = F.col("metadata.block").cast("string")
-    named = captures.select(
-        F.col("capture"), F.regexp_extract(about, r"capture-id: (-?\d+)", 1).cast("long").alias("page_id"),
-        F.coalesce("response.payload_bytes", F.regexp_extract(about, r"payload-bytes: (\d+)", 1).cast("long")).alias("payload_bytes"),
-        F.col("response.payload_digest").alias("payload_digest"), F.col("response.type").alias("record_type"), F.regexp_extract(about, r"stored-as: (-?\d+)", 1).alias("stored"),
-    )
-    return named.select("page_id", "payload_bytes", "payload_digest", "record_type", F.nullif("stored", F.lit("")).cast("long").alias("refers_to"))
+    response, about = F.get("responses", F.lit(0)), F.get("metadata", F.lit(0))["block"].cast("string")
+    page_id, size, stored = (F.nullif(F.regexp_extract(about, rf"{name}: (-?\d+)", 1), F.lit("")).cast("long") for name in ("capture-id", "payload-bytes", "stored-as"))
+    return captures.select(page_id.alias("page_id"), size.alias("payload_bytes"), response["payload_digest"].alias("payload_digest"), response["type"].alias("record_type"), stored.alias("refers_to"))
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

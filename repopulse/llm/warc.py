@@ -1,8 +1,8 @@
 """Web archives: write captures as WARC files, read them back, and assemble each capture's records.
 
-A capture is three records: the request, the response and metadata.  Request
-and metadata name the response in ``WARC-Concurrent-To``.  A capture whose
-payload another one already stored is a revisit: its record has the payload's
+A capture is a request, a response and metadata, joined by the record ids that
+they name in ``WARC-Concurrent-To``.  Here request and metadata name the
+response; other archives may link them otherwise.  A capture whose payload another one already stored is a revisit: its record has the payload's
 digest and refers to the stored response.
 """
 
@@ -18,11 +18,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repopulse.sources.workspace import checkpointed
+from repopulse.operators.graph import connected_components
+from repopulse.sources.workspace import checkpointed, publish
 
+#: Payload bytes in a file, about: a file is read by one task.
+FILE_BYTES = 128 << 20
 _CRLF = "\r\n"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-RECORD_SCHEMA = "record_id string, type string, target_uri string, date string, concurrent_to string, refers_to string, payload_digest string, payload_bytes long, block binary"
+RECORD_SCHEMA = "record_id string, type string, target_uri string, date string, concurrent_to array<string>, refers_to string, payload_digest string, payload_bytes long, block binary"
 
 
 def payload_digest(payload: Column) -> Column:
@@ -41,28 +44,31 @@ def _record(kind: str | Column, record_id: Column, block: Column, *fields: Colum
     return F.concat(head, F.lit(_CRLF * 2), block)
 
 
-def write_captures(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html", least_bytes: int = 0) -> None:
-    """Write a compressed WARC file per task to the new folder ``path``, three records per page.
+def write_captures(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html", least_bytes: int = 0, file_bytes: int = FILE_BYTES) -> None:
+    """Write compressed WARC files of about ``file_bytes`` payload bytes to the new folder ``path``, three records per page.
 
     Of the pages with equal payloads of at least ``least_bytes`` bytes, the one
     with the smallest id is stored and the others revisit it.  Ids are unique
     and sortable.  The metadata record tells the capture's id, the payload's
-    size and, for a revisit, the id of the stored page.  A NULL payload is an empty one; a NULL URL leaves out the
-    target.
+    size and, for a revisit, the id of the stored page.  A NULL payload is an
+    empty one; a NULL URL leaves out the target.
     """
     payload = F.coalesce(F.col(payload_col).cast("string"), F.lit(""))
     pages = pages.select(F.col(id_col).alias("id"), F.regexp_replace(url_col, r"[\x00-\x20]", "%20").alias("url"), payload.alias("payload"))
-    digests = pages.where(F.octet_length("payload") >= least_bytes).select("id", payload_digest(F.col("payload")).alias("digest"))
-    stored = checkpointed(digests.groupBy("digest").agg(F.min("id").alias("stored"), F.count(F.lit(1)).alias("n")).where("n > 1"))
-    revisits = digests.join(stored, "digest").where("id > stored").select("id", "stored")
-    pages = pages.join(revisits, "id", "left")
+    digests = publish(pages.select("id", payload_digest(F.col("payload")).alias("digest"), F.octet_length("payload").alias("size")), "warc", "digests")
+    stored = checkpointed(digests.where(F.col("size") >= least_bytes).groupBy("digest").agg(F.min("id").alias("stored"), F.count(F.lit(1)).alias("n")).where("n > 1"))
+    first_one = F.when((F.col("size") >= least_bytes) & (F.col("id") > F.col("stored")), F.col("stored"))
+    known = digests.join(stored, "digest", "left").select("id", "digest", first_one.alias("stored"))
+    files = 1 + (digests.agg(F.sum("size")).first()[0] or 0) // file_bytes
+    files = max(files, pages.sparkSession.sparkContext.defaultParallelism)
+    pages = pages.repartition(files, "id").join(known, "id")
 
     def field(name: str, value: Column | str) -> Column:
         return F.concat(F.lit(f"{name}: "), value if isinstance(value, Column) else F.lit(value))
 
     first, own = F.col("stored").isNull(), _record_id(F.col("id"), "response")
     shared = [field("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")), field("WARC-Target-URI", F.col("url"))]
-    digest, size = payload_digest(F.col("payload")), F.octet_length("payload").cast("string")
+    digest, size = F.col("digest"), F.octet_length("payload").cast("string")
     host, target = (F.regexp_extract(F.coalesce("url", F.lit("")), r"(?s)^.*?://([^/?#]*)([^#]*)", k) for k in (1, 2))
     request = F.concat(F.lit("GET "), F.when(target.startswith("/"), target).otherwise(F.concat(F.lit("/"), target)), F.lit(f" HTTP/1.1{_CRLF}Host: "), host, F.lit(_CRLF * 2))
     answer = F.concat(F.lit(f"HTTP/1.1 200 OK{_CRLF}Content-Type: text/html; charset=UTF-8{_CRLF}Content-Length: "), size, F.lit(_CRLF * 2), F.when(first, F.col("payload")).otherwise(""))
@@ -74,22 +80,22 @@ def write_captures(pages: DataFrame, path: str, id_col: str = "page_id", url_col
         _record("metadata", _record_id(F.col("id"), "metadata"), about, *shared, field("WARC-Concurrent-To", own), field("Content-Type", "application/warc-fields")),
     )
     # Two line breaks end a record, and so they can serve as the writer's line separator.
-    pages.select(F.explode(records)).write.option("lineSep", _CRLF * 2).option("compression", "gzip").option("maxRecordsPerFile", 30_000).text(path)
+    pages.select(F.explode(records)).write.option("lineSep", _CRLF * 2).option("compression", "gzip").text(path)
 
 
-def records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The header fields, with names in lower case, and the block of every record of an archive."""
+def records(data: bytes) -> Iterator[tuple[dict[str, list[str]], bytes]]:
+    """The header fields, each a list of values under its name in lower case, and the block of every record of an archive."""
     stream = gzip.open(io.BytesIO(data)) if data[:2] == b"\x1f\x8b" else io.BytesIO(data)
     while line := stream.readline():
         if not line.startswith(b"WARC/"):
             if line.strip():
                 raise ValueError(f"no record begins at {line[:40]!r}")
             continue
-        fields: dict[str, str] = {}
+        fields: dict[str, list[str]] = {}
         while (line := stream.readline()).strip():
             name, _, value = line.decode("utf-8", "replace").partition(":")
-            fields[name.strip().lower()] = value.strip()
-        yield fields, stream.read(int(fields["content-length"]))
+            fields.setdefault(name.strip().lower(), []).append(value.strip())
+        yield fields, stream.read(int(fields["content-length"][0]))
 
 
 def read_records(spark: SparkSession, path: str, blocks: tuple[str, ...] = ("request", "response", "revisit", "metadata")) -> DataFrame:
@@ -106,13 +112,14 @@ def read_records(spark: SparkSession, path: str, blocks: tuple[str, ...] = ("req
         for frame in frames:
             for data in frame["content"]:
                 rows, held = [], 0
-                for fields, block in records(data):
+                for named, block in records(data):
+                    fields = {name: values[0] for name, values in named.items()}
                     kind, digest, size = fields.get("warc-type", ""), fields.get("warc-payload-digest", "").removeprefix("sha1:") or None, None
                     if kind == "response":
                         payload = block.partition(b"\r\n\r\n")[2] if "http" in fields.get("content-type", "") else block
                         digest, size = b32encode(sha1(payload).digest()).decode(), len(payload)
                     keep = block if kind in blocks else None
-                    rows.append((fields.get("warc-record-id"), kind, *(fields.get(f"warc-{c}") for c in ("target-uri", "date", "concurrent-to", "refers-to")), digest, size, keep))
+                    rows.append((fields.get("warc-record-id"), kind, fields.get("warc-target-uri"), fields.get("warc-date"), named.get("warc-concurrent-to", []), fields.get("warc-refers-to"), digest, size, keep))
                     held += len(keep or b"")
                     if held > 16_000_000 or len(rows) >= 10_000:
                         yield pd.DataFrame(rows, columns=columns).astype({"payload_bytes": "Int64"})
@@ -124,13 +131,25 @@ def read_records(spark: SparkSession, path: str, blocks: tuple[str, ...] = ("req
 
 
 def assemble_captures(found: DataFrame) -> DataFrame:
-    """One nested row per capture from records that name their response as concurrent.
+    """One nested row per capture: the records that name each other as concurrent, in either direction or through others.
 
-    Columns: ``capture`` (the response's or revisit's record id) and the
-    structs ``request``, ``response`` and ``metadata``, each NULL if the record
-    is missing.  Of several records of one kind, one stays.
+    Columns: ``capture`` (the record id of its response or revisit, else the
+    one that its records name) and the arrays ``requests``, ``responses`` (with
+    revisits) and ``metadata``, by record id.  Records of other types are left
+    out; repeated records stay.  Records that have no id and name none form one
+    capture.
     """
-    kind = F.when(F.col("type") == "revisit", "response").otherwise(F.col("type"))
-    whole = F.struct(*found.columns)
-    key = F.coalesce("concurrent_to", "record_id").alias("capture")
-    return found.where(kind.isin("request", "response", "metadata")).groupBy(key).agg(*(F.max(F.when(kind == k, whole)).alias(k) for k in ("request", "response", "metadata")))
+    kinds = {"requests": ["request"], "responses": ["response", "revisit"], "metadata": ["metadata"]}
+    found = found.where(F.col("type").isin([k for kind in kinds.values() for k in kind]))
+    # Nearly always the records of a capture name the same one; only where they don't, groups are joined.
+    group = F.coalesce(F.get("concurrent_to", F.lit(0)), "record_id")
+    grouped = found.withColumn("group", group)
+    touched = grouped.select("group", F.explode(F.array_append(F.coalesce("concurrent_to", F.array().cast("array<string>")), F.col("record_id"))).alias("other"))
+    groups = grouped.select(F.col("group").alias("other")).distinct()
+    joined = checkpointed(touched.where(F.col("other") != F.col("group")).join(groups, "other", "left_semi").select("group", "other"))
+    if not joined.isEmpty():
+        places = checkpointed(connected_components(joined)).toDF("group", "component")
+        grouped = grouped.join(places, "group", "left").withColumn("group", F.coalesce("component", "group")).drop("component")
+    whole = F.struct("record_id", *(c for c in found.columns if c != "record_id"))
+    captures = grouped.groupBy("group").agg(*(F.sort_array(F.collect_list(F.when(F.col("type").isin(kind), whole))).alias(name) for name, kind in kinds.items()))
+    return captures.select(F.coalesce(F.get("responses", F.lit(0))["record_id"], "group").alias("capture"), *kinds)

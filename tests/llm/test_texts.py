@@ -1,10 +1,13 @@
 """Text operators on small made-up tables, with odd rows: NULL, empty and repeated texts, and clashing column names."""
 
+import os
 import textwrap
 from importlib import resources
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from repopulse.llm import decontamination, html_text, language, licences, near_duplicates, packing, quality, words
 
@@ -98,6 +101,25 @@ def test_pieces_cover_every_token_once_without_padding(spark):
     assert rows["doc_id"].nunique() == 63 and set(rows[rows["doc_id"] == 60]["doc_tokens"]) == {1}
 
 
+def test_ids_are_those_of_the_tokenizer_whatever_the_white_space():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    exact = Tokenizer.from_file(path + ".json")
+    for text in (prose(1, 300), "a" + " " * 1_000_000 + "b\n\n\tc", "\n" * 50 + "é", "", "tail <|endoftext|> more"):
+        assert packing.token_ids(text, path + ".tiktoken") == exact.encode(text, add_special_tokens=False).ids
+
+
+def test_scores_equal_the_sum_over_all_pairs():
+    rng = np.random.default_rng(8)
+    stats, slots = rng.random((3, 2)), [np.array(s, np.int32) for s in ([1, 5, 9], [], [7])]
+    size = quality.WORD_SLOTS + 2 * (quality.BINS + 1)
+    model = quality.FactorisationMachine(np.sort(rng.random((2, quality.BINS - 1))), 0.3, rng.normal(size=size), rng.normal(size=(size, 4)))
+    names, values, starts = model.inputs(slots, stats)
+    found, _ = model.margins(names, values, starts)
+    for k, part in enumerate(np.split(np.arange(len(names)), starts[1:])):
+        pairs = sum(values[a] * values[b] * (model.vectors[names[a]] @ model.vectors[names[b]]) for a in part for b in part if a < b)
+        assert found[k] == pytest.approx(0.3 + (model.weights[names[part]] * values[part]).sum() + pairs, abs=1e-5)
+
+
 def test_licences_match_whatever_their_spelling(spark):
     known = licences.known_licences(spark)
     mit = known.where("licence_id = 'MIT'").orderBy(F.length("text").desc()).first().text
@@ -141,3 +163,23 @@ def test_pages_keep_formulas_labels_and_rows_without_a_table():
     assert html_text.render(f"<p>before{drawing}after") == "before\nSales\nCosts\nafter"
     assert html_text.render("a <svg><title/><path/></svg> b<svg/> c") == "a b c"
     assert html_text.render("<div><tr><td>text</td><td>more</td></tr></div>end") == "text  more\nend"
+
+
+def test_pages_place_cells_that_span_others():
+    page = "<table><tr><th colspan=2>Name of it<th>Qty<tr><td rowspan='2'>ab<td>c<td>3<tr><td>d<td>4<tr><td colspan=3>a long line below all</table>"
+    assert html_text.render(page) == "Name of it  Qty\nab  c       3\n    d       4\na long line below all"
+
+
+def test_pages_count_lists_from_where_they_start():
+    assert html_text.render("<ol start=5><li>a<li value='9'>b<li>c</ol><ol start=0><li>d</ol>") == "5. a\n9. b\n10. c\n\n0. d"
+
+
+def test_pages_show_only_what_styles_leave_visible():
+    assert html_text.render('<div style="visibility:hidden">no<p style="visibility:visible">yes</p>no</div><dialog>no</dialog><dialog open>too</dialog>') == "yes\n\ntoo"
+    sheet = "<style>/* .d{display:none} */ .a, p.b {color: red; display: none} @media print {.c{display:none}} #q{visibility:hidden} .a i{display:none}</style>"
+    body = '<p class="x a">no<p class=b>no<div class=b>1</div><p class=c>2<p id=q>no<p class=a style="display:block">3<p class=d><i>4</i>'
+    assert html_text.render(sheet + body) == "1\n\n2\n\n3\n\n4"
+
+
+def test_pages_hide_attributes_of_any_length():
+    assert html_text.render(f'<div title="{"a" * 6000} > no">text</div><img src=\'data:{"b" * 200_000}>no\'>') == "text"
