@@ -2,13 +2,15 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all documents that
 the one before it kept.  All but the last return the columns of ``docs``; the
-first adds a key of its own for every row, because ids can be missing or
-repeated.  Later stages tell rows apart by that key, so what a stage returns
-must be stored before the next one reads it.
+first adds a key for every row as the last column, under a name that is free,
+because ids can be missing or repeated.  Later stages tell rows apart by that
+column, so what a stage returns must be stored before the next one reads it.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +19,14 @@ from repopulse.sources.workspace import new_run_dir, publish, write_parquet
 
 #: A document stays if it is likelier good than not, and if its language is this sure.
 LEAST_QUALITY, LEAST_LANGUAGE = 0.5, 0.25
-ROW = "corpus_row"
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects, and give the others their row keys."""
     model = quality.fit_quality(docs, spark.read.parquet(f"{data_dir}/labels.parquet"), metadata=("n_chars",))
-    return docs.where(quality.quality_of(docs, model) >= LEAST_QUALITY).withColumn(ROW, F.monotonically_increasing_id())
+    taken = {c.lower() for c in docs.columns}
+    row = next(name for k in count() if (name := "corpus_row" + "_" * k) not in taken)
+    return docs.where(quality.quality_of(docs, model) >= LEAST_QUALITY).withColumn(row, F.monotonically_increasing_id())
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,18 +37,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each class of near duplicates; a missing id comes last."""
-    classes = publish(near_duplicates.near_duplicate_classes(docs, ROW).select(ROW, "class_id"), "corpus_pipeline", "classes")
-    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW)
-    firsts = classes.join(docs.select(ROW, "doc_id"), ROW).groupBy("class_id").agg(F.min(order)[ROW].alias(ROW))
-    copies = classes.join(firsts.select(ROW), ROW, "left_anti").select(ROW)
-    return docs.join(publish(copies, "corpus_pipeline", "copies"), ROW, "left_anti").select(docs.columns)
+    row = docs.columns[-1]
+    classes = publish(near_duplicates.near_duplicate_classes(docs, row).select(row, "class_id"), "corpus_pipeline", "classes")
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", row)
+    firsts = classes.join(docs.select(row, "doc_id"), row).groupBy("class_id").agg(F.min(order)[row].alias(row))
+    copies = classes.join(firsts.select(row), row, "left_anti").select(row)
+    return docs.join(publish(copies, "corpus_pipeline", "copies"), row, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    items = decontamination.question_and_answer(spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    leaks = decontamination.contaminated(docs, items, ROW).select(ROW).distinct()
-    return docs.join(publish(leaks, "corpus_pipeline", "leaks"), ROW, "left_anti").select(docs.columns)
+    row, items = docs.columns[-1], decontamination.question_and_answer(spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    leaks = decontamination.contaminated(docs, items, row).select(row).distinct()
+    return docs.join(publish(leaks, "corpus_pipeline", "leaks"), row, "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
