@@ -25,8 +25,6 @@ from repopulse.sources.tables import VersionedTable
 from repopulse.sources.workspace import new_run_dir, publish
 
 FIRST_RUN_THROUGH = date(2023, 10, 30)
-#: Stands for the last export of an empty table: it sorts before every file name.
-NO_EXPORT = "0"
 
 
 def exported_through(df: DataFrame, last: date) -> DataFrame:
@@ -118,25 +116,9 @@ def stg_issues_incremental_merge(spark: SparkSession, data_dir: str, folder: str
 # ---------------------------------------------------------------- repository history
 
 
-def update_snapshot(table: VersionedTable, raw_repositories: DataFrame) -> DataFrame:
-    """Fold the exports that the history has not seen into it, as one commit, and return it.
-
-    The commit is named for the last export it holds, so a stop leaves the
-    history before it whole, and the next call goes on from there.
-    """
-    head = table.head()
-    fresh = raw_repositories if head is None else raw_repositories.where(F.col("export_file") > head.run_id)
-    last = fresh.select(F.max("export_file")).first()[0]
-    if head is None:
-        table.commit(history.snapshot_history(fresh), "replace", last or NO_EXPORT)
-    elif last is not None:
-        table.commit(history.extend_history(table.read(), fresh), "replace", last)
-    return table.read()
-
-
 def repository_snapshot(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Type-2 history of repositories, brought up to the latest export."""
-    return update_snapshot(_table(spark, "repository_snapshot", "snap_repositories", folder), Layers(spark, data_dir).raw.repositories)
+    return history.update_history(_table(spark, "repository_snapshot", "snap_repositories", folder), Layers(spark, data_dir).raw.repositories)
 
 
 def repository_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

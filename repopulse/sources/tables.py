@@ -7,15 +7,24 @@ small JSON manifest.  A version becomes visible only once its manifest line
 exists, so a job stopped half-way leaves the previous version intact, and a
 rerun with the same ``run_id`` finds its version already committed instead of
 applying the change twice.
+
+A :class:`KeyedTable` also spreads its rows over buckets by key.  An update
+writes only the buckets whose keys it touches; the new version refers to the
+folders of all others as they are.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _MANIFEST = T.StructType([
@@ -86,11 +95,9 @@ class VersionedTable:
         if mode not in ("replace", "append"):
             raise ValueError(f"unknown commit mode {mode!r}")
         run_id = run_id or uuid.uuid4().hex
-        found = self.versions()
-        for row in found:
-            if row.run_id == run_id:
-                return row
-        head = found[-1] if found else None
+        if done := self.committed(run_id):
+            return done
+        head = self.head()
         folder = f"{self.path}/data/{run_id}"
         df.write.mode("overwrite").parquet(folder)
         written = self.spark.read.parquet(folder)
@@ -99,14 +106,101 @@ class VersionedTable:
             paths, total = list(head.paths) + [folder], head.row_count + added
         else:
             paths, total = [folder], added
-        row = Row(
-            version=(head.version + 1) if head else 1,
-            run_id=run_id,
-            mode=mode,
-            paths=paths,
-            row_count=total,
-            schema_json=json.dumps(df.schema.jsonValue()),
-        )
-        self.spark.createDataFrame([row], _MANIFEST).coalesce(1).write.mode("append").json(self._manifest_path)
-        self._known = [*found, row]
-        return row
+        return self._record(run_id, mode, paths, total, df.schema)
+
+    def committed(self, run_id: str) -> Row | None:
+        """The version that ``run_id`` committed, if it did."""
+        return next((v for v in self.versions() if v.run_id == run_id), None)
+
+    def _record(self, run_id: str, mode: str, paths: list[str], row_count: int, schema: T.StructType) -> Row:
+        """Make a written version visible."""
+        return self.record([(run_id, mode, paths, row_count)], schema)[0]
+
+    def record(self, written: list[tuple[str, str, list[str], int]], schema: T.StructType) -> list[Row]:
+        """Make several written versions visible at once, each given as run id, mode, folders and row count."""
+        head = self.head()
+        first = head.version + 1 if head else 1
+        rows = [Row(version=k, run_id=run_id, mode=mode, paths=paths, row_count=n, schema_json=json.dumps(schema.jsonValue())) for k, (run_id, mode, paths, n) in enumerate(written, first)]
+        self.spark.createDataFrame(rows, _MANIFEST).coalesce(1).write.mode("append").json(self._manifest_path)
+        self._known = [*self.versions(), *rows]
+        return rows
+
+
+#: Rows of a bucket on average, before a table gets twice as many buckets.
+BUCKET_ROWS = 250_000
+_BUCKET = "_bucket"
+
+
+class KeyedTable(VersionedTable):
+    """A versioned table in buckets by key.
+
+    Rows with the same key lie in one bucket; rows with a NULL in their key
+    belong to no entity and are spread by all of their columns.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], bucket_rows: int = BUCKET_ROWS):
+        super().__init__(spark, path)
+        self.keys, self.bucket_rows = keys, bucket_rows
+
+    def _buckets(self) -> tuple[int, dict[int, str]]:
+        """How many buckets the table has, and the folders of those with rows."""
+        head = self.head()
+        folders = {int(m[2]): m[0] for p in (head.paths if head else ()) if (m := re.fullmatch(rf".*/of-(\d+)/{_BUCKET}=(\d+)", p))}
+        return (int(re.search(r"/of-(\d+)/", head.paths[0])[1]) if folders else 0), folders
+
+    def _placed(self, df: DataFrame, buckets: int) -> DataFrame:
+        complete = reduce(and_, (F.col(k).isNotNull() for k in self.keys))
+        return df.withColumn(_BUCKET, F.pmod(F.when(complete, F.xxhash64(*self.keys)).otherwise(F.xxhash64(*df.columns)), F.lit(buckets)).cast("int"))
+
+    def _write(self, df: DataFrame, run_id: str, buckets: int) -> tuple[dict[int, str], int]:
+        folder = f"{self.path}/data/{run_id}/of-{buckets}"
+        self._placed(df, buckets).repartition(_BUCKET).write.mode("overwrite").partitionBy(_BUCKET).parquet(folder)
+        try:
+            counts = self.spark.read.parquet(folder).groupBy(_BUCKET).count().collect()
+        except AnalysisException as err:  # no row at all
+            if "UNABLE_TO_INFER_SCHEMA" not in str(err):
+                raise
+            counts = []
+        return {r[_BUCKET]: f"{folder}/{_BUCKET}={r[_BUCKET]}" for r in counts}, sum(r["count"] for r in counts)
+
+    def read(self, version: Row | None = None) -> DataFrame | None:
+        head = version or self.head()
+        if head is not None and not head.paths:
+            return self.spark.createDataFrame([], T.StructType.fromJson(json.loads(head.schema_json)))
+        return super().read(head)
+
+    def commit(self, df: DataFrame, mode: str = "replace", run_id: str | None = None) -> Row:
+        """Replace the table with ``df``."""
+        if mode != "replace":
+            raise ValueError("rows are added to a keyed table by an update")
+        run_id = run_id or uuid.uuid4().hex
+        if done := self.committed(run_id):
+            return done
+        buckets = 1 + df.count() // self.bucket_rows
+        folders, total = self._write(df, run_id, 1 << (buckets - 1).bit_length())
+        return self._record(run_id, mode, list(folders.values()), total, df.schema)
+
+    def update(self, incoming: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame], run_id: str | None = None) -> Row:
+        """Commit ``merge(rows, incoming)``, which changes no key that is not in ``incoming``.
+
+        ``merge`` gets the rows of the buckets that ``incoming`` touches and
+        returns all rows that these hold from now on.  ``incoming`` is read
+        more than once, so it should be stored.
+        """
+        run_id = run_id or uuid.uuid4().hex
+        if done := self.committed(run_id):
+            return done
+        head, (buckets, folders) = self.head(), self._buckets()
+        if not folders:
+            return self.commit(merge(self.read(), incoming), "replace", run_id)
+        if head.row_count > 2 * buckets * self.bucket_rows:
+            return self.commit(merge(self.read(), incoming), "replace", run_id)
+        touched = {r[0] for r in self._placed(incoming, buckets).select(_BUCKET).distinct().collect()}
+        if not touched:
+            return self._record(run_id, "update", head.paths, head.row_count, T.StructType.fromJson(json.loads(head.schema_json)))
+        old = [folders[b] for b in sorted(touched & folders.keys())]
+        schema = T.StructType.fromJson(json.loads(head.schema_json))
+        current = self.spark.read.schema(schema).parquet(*old) if old else self.spark.createDataFrame([], schema)
+        written, added = self._write(merge(current, incoming).select(*schema.names), run_id, buckets)
+        kept = {b: p for b, p in folders.items() if b not in touched}
+        return self._record(run_id, "update", [*kept.values(), *written.values()], head.row_count - current.count() + added, schema)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import timedelta
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from repopulse.functions import export_date, utc_instant
 from repopulse.operators import history
@@ -14,6 +19,13 @@ from repopulse.operators.dedup import pick_row
 from repopulse.sources.tables import VersionedTable
 
 
+_DAY_MS = 86_400_000
+#: A clock for watermarks: dates, up to the year 2100, moved 150 years on, and followed with a delay of 100 years.
+_CLOCK_SHIFT_MS, _CLOCK_DELAY_MS, _LAST_CLOCK_MS = 54_787 * _DAY_MS, 36_525 * _DAY_MS, 47_482 * _DAY_MS
+#: Keys that a stream remembers for good lie on disk, not on the heap.
+_STATE = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+
+
 @dataclass(frozen=True)
 class StreamPaths:
     """Where a streaming job reads, keeps its checkpoint and writes its tables."""
@@ -28,13 +40,20 @@ def export_stream(spark: SparkSession, landing: str, schema: T.StructType, files
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
-def _run(writer, checkpoint: str) -> list[dict]:
-    """Process everything available now, then stop; returns the progress reports."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def _run(writer, checkpoint: str) -> None:
+    """Process everything available now, then stop."""
+    conf = SparkSession.active().conf
+    saved = {k: conf.get(k, None) for k in _STATE}
+    for k, v in _STATE.items():
+        conf.set(k, v)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+    finally:
+        for k, v in saved.items():
+            conf.unset(k) if v is None else conf.set(k, v)
     if query.exception() is not None:
         raise query.exception()
-    return list(query.recentProgress)
 
 
 def _append_batch(output: str):
@@ -71,45 +90,49 @@ class StreamResult:
     late_rows: int
 
 
-def stream_daily_commit_counts(spark: SparkSession, paths: StreamPaths, schema: T.StructType, delay: str = "3 days") -> StreamResult:
+def _first_arrivals(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState, delay_ms: int) -> Iterator[pd.DataFrame]:
+    """Counts a commit at its first row that is not late, once and for all."""
+    clock = state.getCurrentWatermarkMs()
+    watermark = clock + _CLOCK_DELAY_MS - _CLOCK_SHIFT_MS - delay_ms if clock else None
+    dates = np.concatenate([f["at"].to_numpy() for f in frames])
+    late = int((dates < watermark).sum()) if clock else 0
+    new = late < len(dates) and not state.exists
+    if new:
+        state.update((True,))
+    if new or late:
+        in_time = dates if not late else dates[dates >= watermark]
+        yield pd.DataFrame({"repo_full_name": [key[0]], "day": [int(in_time.min()) // _DAY_MS if new else 0], "commits": [int(new)], "late": [late]})
+
+
+def stream_daily_commit_counts(spark: SparkSession, paths: StreamPaths, schema: T.StructType, delay: timedelta = timedelta(days=3)) -> StreamResult:
     """Daily commit counts per repository by committer date, with a watermark of ``delay``.
 
-    A commit counts once, at its first arrival, whatever date a later copy
-    states: it is remembered until ``delay`` after its own date; rows older than the
-    watermark in force when their batch starts are dropped and counted.
-    Each batch's updated counts are appended as a new slice of the result;
-    the current count of a day is its slice from the latest batch.
+    A commit counts once, at its first arrival, whatever dates later copies
+    state: the state store remembers it for good.  The watermark is the largest
+    date of all earlier batches minus ``delay``, to the millisecond; rows before
+    it are dropped and counted, rows on it stay.  Each batch appends what it
+    added and what it dropped, so both totals go on after a restart.
     """
-    stream = (
-        export_stream(spark, paths.landing, schema)
-        .where(F.col("sha").isNotNull() & F.col("committer_date").isNotNull())
-        .withColumn("_event", utc_instant(F.col("committer_date")))
-        .withWatermark("_event", delay)
-        .dropDuplicatesWithinWatermark(["repo_full_name", "sha"])
+    delay_ms = delay // timedelta(milliseconds=1)
+    at = utc_instant(F.col("committer_date"))
+    # Spark drops rows behind the watermark of the column it follows before a stateful function can count them.
+    # It therefore follows a clock that runs a century behind; its difference to the real dates is known.
+    clock = F.timestamp_millis(F.least(F.unix_millis(at), F.lit(_LAST_CLOCK_MS)) + F.lit(_CLOCK_SHIFT_MS))
+    commits = export_stream(spark, paths.landing, schema).where(F.col("sha").isNotNull() & F.col("committer_date").isNotNull())
+    timed = commits.select("repo_full_name", "sha", F.unix_millis(at).alias("at"), clock.alias("clock")).withWatermark("clock", f"{_CLOCK_DELAY_MS} milliseconds")
+    counted = timed.groupBy("repo_full_name", "sha").applyInPandasWithState(
+        lambda key, frames, state: _first_arrivals(key, frames, state, delay_ms),
+        "repo_full_name string, day int, commits long, late long", "counted boolean", "append", GroupStateTimeout.EventTimeTimeout,
     )
-    # UTC day windows hold exactly one calendar date of the wall-clock committer date.
-    counts = stream.groupBy(
-        "repo_full_name", F.window("_event", "1 day").alias("_day"), F.to_date("committer_date").alias("activity_date")
-    ).agg(F.count(F.lit(1)).alias("commits"))
-    out = counts.select("repo_full_name", "activity_date", "commits")
-    # Late rows are judged against the watermark of the batch they arrive in, not the
-    # one before it (the default that allows chains of stateful operators).
-    settings = {"spark.sql.streaming.numRecentProgressUpdates": "100000", "spark.sql.streaming.statefulOperator.allowMultiple": "false"}
-    saved = {k: spark.conf.get(k, None) for k in settings}
-    for k, v in settings.items():
-        spark.conf.set(k, v)
-    try:
-        progress = _run(out.writeStream.outputMode("update").foreachBatch(_append_batch(paths.output)), paths.checkpoint)
-    finally:
-        for k, v in saved.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-    late = sum(op.get("numRowsDroppedByWatermark", 0) for p in progress for op in p.get("stateOperators", []))
-    slices = _read_batches(spark, paths.output, T.StructType.fromDDL("repo_full_name string, activity_date date, commits long"))
-    table = pick_row(slices, ["repo_full_name", "activity_date"], F.col("batch")).drop("batch")
-    return StreamResult(table, int(late))
+
+    def added(batch: DataFrame, batch_id: int) -> None:
+        days = batch.groupBy("repo_full_name", F.date_from_unix_date("day").alias("activity_date")).agg(F.sum("commits").alias("commits"), F.sum("late").alias("late"))
+        _append_batch(paths.output)(days, batch_id)
+
+    _run(counted.writeStream.outputMode("append").foreachBatch(added), paths.checkpoint)
+    slices = _read_batches(spark, paths.output, T.StructType.fromDDL("repo_full_name string, activity_date date, commits long, late long"))
+    table = slices.where("commits > 0").groupBy("repo_full_name", "activity_date").agg(F.sum("commits").alias("commits"))
+    return StreamResult(table, slices.agg(F.sum("late")).first()[0] or 0)
 
 
 # ---------------------------------------------------------------- latest state per key
@@ -165,17 +188,14 @@ def stream_open_pr_gauge(spark: SparkSession, paths: StreamPaths, schema: T.Stru
 def stream_repository_snapshot(spark: SparkSession, paths: StreamPaths, schema: T.StructType) -> DataFrame:
     """Type-2 repository history maintained as each export file arrives.
 
-    Every micro-batch applies :func:`repopulse.operators.history.apply_snapshot`
-    to the committed history and commits the next version under the batch id,
-    so a replayed batch finds its version already committed.
+    Every micro-batch goes through :func:`repopulse.operators.history.update_history`,
+    which names the table's versions for the exports, so a replayed batch
+    changes nothing and closed versions are never rewritten.
     """
     table = VersionedTable(spark, paths.output)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        run_id = f"batch-{batch_id:08d}"
-        if any(v.run_id == run_id for v in table.versions()):
-            return
-        table.commit(history.apply_snapshot(table.read(), batch), "replace", run_id)
+        history.update_history(table, batch)
 
     _run(export_stream(spark, paths.landing, schema).writeStream.foreachBatch(apply), paths.checkpoint)
     return table.read()

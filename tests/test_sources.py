@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 
 from repopulse.sources import loads
 from repopulse.sources.csv import read_exports, read_undeclared
-from repopulse.sources.tables import VersionedTable
+from repopulse.sources.ledger import CsvExports, LedgerTable
+from repopulse.sources.tables import KeyedTable, VersionedTable
 
 SCHEMA = T.StructType([
     T.StructField("k", T.StringType()), T.StructField("m", T.StringType()), T.StructField("z", T.LongType()),
@@ -79,3 +80,45 @@ def test_loads_without_a_schema_follow_new_columns_and_types(spark, strategy):
     assert dict(table.dtypes)["v"] == "double"
     assert sorted((r.k, r.v, r.extra) for r in table.collect()) == [(1, 10.0, None), (2, 2.5, "new")]
     assert loads.ingest(spark, specs, f"{folder}/bronze", run_id="a").collect() == first and first[0].mode == "CREATE"
+
+
+def test_headers_match_in_any_letter_case(spark):
+    folder = tempfile.mkdtemp(prefix="csvtest-")
+    _write(folder, "x_20240101.csv", "k,M,Z\na,b,1\n")
+    _write(folder, "x_20240108.csv", "Z,K\n2,c\n")
+    rows = read_exports(spark, f"{folder}/x_*.csv", SCHEMA).orderBy("k").collect()
+    assert [(r.k, r.m, r.z) for r in rows] == [("a", "b", 1), ("c", None, 2)]
+    typed, found = read_undeclared(spark, f"{folder}/x_*.csv", file_column=None)
+    assert typed.columns == ["k", "M", "Z"] and sorted(typed.collect()) == [("a", "b", 1), ("c", None, 2)]
+    assert [(r.column_name, r.column_type, r.filled_rows) for r in found.collect()] == [("k", "string", 2), ("M", "string", 1), ("Z", "bigint", 2)]
+
+
+def test_an_update_of_one_key_writes_one_bucket(spark):
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="keyed-"), ["k"], bucket_rows=50)
+    rows = spark.createDataFrame([(str(k % 300), k) for k in range(600)] + [(None, k) for k in range(5)], "k string, z int")
+    first = table.commit(rows)
+    incoming = spark.createDataFrame([("7", -1)], rows.schema)
+    second = table.update(incoming, lambda current, new: loads.upsert_rows(current, new, ["k"]))
+    assert len(first.paths) > 8 and len(set(first.paths) - set(second.paths)) == len(set(second.paths) - set(first.paths)) == 1
+    assert second.row_count == table.read().count() == 604
+    assert [r.z for r in table.read().where("k = '7'").collect()] == [-1] and table.read().where("k IS NULL").count() == 5
+
+
+def test_late_files_are_loaded_once_and_a_stopped_run_is_finished(spark):
+    """Made-up exports; the run that takes the last file stops after it has written the ledger."""
+    folder, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="bronze-")
+    load = LedgerTable(spark, root, ["k"])
+    exports = CsvExports(spark, f"{folder}/x_*.csv", SCHEMA)
+    _write(folder, "x_20240101.csv", "k,m\na,old\nb,old\n,loose\n")
+    _write(folder, "x_20240115.csv", "k,m\na,new\n")
+    assert load.load(exports) == ["x_20240101.csv", "x_20240115.csv"] and load.load(exports) == []
+    _write(folder, "x_20240108.csv", "K,M\na,late\nb,late\nb,late\n")
+    finish, load.finish = load.finish, lambda: None
+    load.load(exports)
+    load.finish = finish
+    _write(folder, "x_20240122.csv", "k,m\nc,next\n")
+    assert LedgerTable(spark, root, ["k"]).load(exports) == ["x_20240122.csv"]
+    again = LedgerTable(spark, root, ["k"])
+    assert again.load(exports) == []
+    assert sorted((str(r.k), r.m) for r in again.table.read().collect()) == [("None", "loose"), ("a", "new"), ("b", "late"), ("b", "late"), ("c", "next")]
+    assert sorted(tuple(r) for r in again.report().collect()) == [("x_20240101.csv", 1, 3, 1), ("x_20240108.csv", 2, 3, 2), ("x_20240115.csv", 1, 1, 1), ("x_20240122.csv", 3, 1, 1)]

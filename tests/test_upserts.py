@@ -6,8 +6,11 @@ import tempfile
 import duckdb
 from pyspark.sql import functions as F
 
+from repopulse.functions import export_date
+from repopulse.operators import history
 from repopulse.plans import maintenance, upserts
 from repopulse.plans.silver import Layers
+from repopulse.sources.ledger import TableExports
 from repopulse.sources.raw import RAW_KEYS, RAW_TABLES, RawTables
 from repopulse.sources.tables import VersionedTable
 
@@ -17,7 +20,7 @@ def _rows(df):
 
 
 def test_scores_equal_a_rebuild_also_after_stops(spark, small_dir):
-    """The rebuild takes its bronze rows from a DuckDB window over the same exports."""
+    """The files of August come after those of November.  The rebuild takes its bronze rows from a DuckDB window over the same exports."""
     folder = tempfile.mkdtemp(prefix="rebuild-")
     for name in RAW_TABLES:
         keys, pick = RAW_KEYS[name], "min" if name == "raw_commits" else "max"
@@ -28,9 +31,9 @@ def test_scores_equal_a_rebuild_also_after_stops(spark, small_dir):
         )
     warehouse = tempfile.mkdtemp(prefix="upserts-")
     raw = RawTables(spark, small_dir)
-    exports = {name: raw.table(name) for name in RAW_TABLES}
-    for day in (dt.date(2023, 6, 30), dt.date(2023, 12, 1)):
-        upserts.refresh(spark, exports, warehouse, through=day)
+    day = export_date(F.col("export_file"))
+    for some in (day < F.lit(dt.date(2023, 6, 30)), (day < F.lit(dt.date(2023, 12, 1))) & (F.month(day) != 8)):
+        upserts.refresh(spark, {name: TableExports(raw.table(name).where(some)) for name in RAW_TABLES}, warehouse)
     resumed = upserts.weekly_refresh_upsert(spark, small_dir, warehouse)
     expected = _rows(Layers(spark, folder).scoring_repositories.select(resumed.columns))
     assert _rows(resumed) == expected and expected
@@ -43,11 +46,17 @@ def test_history_goes_on_after_a_stop(spark, small_dir):
     files = sorted(r[0] for r in raw.select("export_file").distinct().collect())
     table = VersionedTable(spark, f"{folder}/snap_repositories")
     for last in (files[0], files[20]):
-        maintenance.update_snapshot(table, raw.where(F.col("export_file") <= last))
+        history.update_history(table, raw.where(F.col("export_file") <= last))
     resumed = _rows(maintenance.repository_snapshot(spark, small_dir, folder))
     assert resumed == _rows(maintenance.repository_snapshot(spark, small_dir))
     maintenance.repository_snapshot(spark, small_dir, folder)
-    assert [v.run_id for v in VersionedTable(spark, table.path).versions()] == [files[0], files[20], files[-1]]
+    versions = VersionedTable(spark, table.path).versions()
+    assert [v.run_id for v in versions] == files
+    for earlier, later in zip(versions, versions[1:]):  # only the folder of open rows is left behind
+        assert len(set(earlier.paths) - set(later.paths)) == 1
+    for version in (versions[10], versions[30], versions[-1]):
+        then = raw.where(F.col("export_file") <= version.run_id)
+        assert _rows(table.read(version)) == _rows(history.snapshot_history(then)) and version.row_count == table.read(version).count()
 
 
 def test_incremental_tables_skip_finished_runs(spark, small_dir):
