@@ -1,6 +1,7 @@
 """CSV export reading and the weekly ingest rules, on small files the tests write."""
 
 import os
+import random
 import tempfile
 
 import pytest
@@ -122,3 +123,22 @@ def test_late_files_are_loaded_once_and_a_stopped_run_is_finished(spark):
     assert again.load(exports) == []
     assert sorted((str(r.k), r.m) for r in again.table.read().collect()) == [("None", "loose"), ("a", "new"), ("b", "late"), ("b", "late"), ("c", "next")]
     assert sorted(tuple(r) for r in again.report().collect()) == [("x_20240101.csv", 1, 3, 1), ("x_20240108.csv", 2, 3, 2), ("x_20240115.csv", 1, 1, 1), ("x_20240122.csv", 3, 1, 1)]
+
+
+def test_large_files_are_split_without_changing_a_row(spark):
+    """Made-up messages with quotes and line breaks, some longer than a block, read in blocks of 4 kB."""
+    folder = tempfile.mkdtemp(prefix="csvtest-")
+    for name, seed in (("x_20240101.csv", 1), ("x_20240108.csv", 2)):
+        rng = random.Random(seed)
+        said = [rng.choice(["plain", "", ' a, "b"\n', "\n\n", 'he said ""no""\r\n', "x\n" * 3000]) * rng.randint(0, 3) for _ in range(300)]
+        quoted = ['"' + m.replace('"', '""') + '"' for m in said]
+        _write(folder, name, "k,m,z\n" + "".join(f"{k},{m},{k}\n" + "\n" * (k % 7 == 0) for k, m in enumerate(quoted)))
+    whole = read_exports(spark, f"{folder}/x_*.csv", SCHEMA)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        split = read_exports(spark, f"{folder}/x_*.csv", SCHEMA, split_bytes=1000)
+        rows = split.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(map(tuple, rows), key=str) == sorted(map(tuple, whole.collect()), key=str) and len(rows) == 600
