@@ -493,3 +493,23 @@ def activity_streaks(commits: DataFrame, as_of: date) -> DataFrame:
         F.min(F.struct((-F.col("days")).alias("neg"), F.col("start_day"))).getField("start_day").alias("longest_streak_start"),
         F.coalesce(F.max(F.when(F.col("end_day") == as_date(as_of), F.col("days"))), F.lit(0)).cast("long").alias("current_streak_days"),
     )
+
+
+def open_time_survival(pull_requests: DataFrame, issues: DataFrame, as_of: date) -> DataFrame:
+    """Share of pull requests and issues still open after so many days, per repository (Kaplan and Meier, 1958).
+
+    Items that are still open count as long as they have been watched, which a
+    mean of close times leaves out.  Takes one row per item; those created
+    after ``as_of``, or closed at or before their creation, are left out.
+    """
+    columns = ["repo_full_name", "created_at", "closed_at"]
+    items = pull_requests.select(*columns, F.lit("pull_request").alias("item_type")).unionByName(issues.select(*columns, F.lit("issue").alias("item_type")))
+    items = items.where((F.to_date("created_at") <= F.lit(as_of)) & (F.col("closed_at").isNull() | (F.col("closed_at") > F.col("created_at"))))
+    closed = F.coalesce(F.to_date("closed_at") <= F.lit(as_of), F.lit(False))
+    lasted = F.datediff(F.when(closed, F.to_date("closed_at")).otherwise(F.lit(as_of)), F.to_date("created_at")).cast("long")
+    group = ["repo_full_name", "item_type"]
+    days = items.groupBy(*group, lasted.alias("days")).agg(F.count(F.lit(1)).alias("_n"), F.count_if(closed).alias("closed"))
+    longest = Window.partitionBy(*group).orderBy(F.desc("days"))
+    at_risk = days.withColumn("at_risk", F.sum("_n").over(longest)).where("closed > 0")
+    upto = Window.partitionBy(*group).orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    return at_risk.select(*group, "days", "at_risk", "closed", F.product(1 - F.col("closed") / F.col("at_risk")).over(upto).alias("open_share"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repopulse import DEFAULT_AS_OF
@@ -185,6 +185,29 @@ def rank_by_sum(df: DataFrame, total: str, out: str) -> DataFrame:
     return rank_desc(df, total, out, small=True)
 
 
+def weight_sensitivity(scores: DataFrame, steps: int = 20) -> DataFrame:
+    """Best, worst and mean rank of every repository over all weightings of the four deciles in ``steps`` equal parts.
+
+    Repositories with the same deciles share their ranks, so only the at most
+    10,000 combinations are ranked under each weighting, by whole numbers.
+    ``equal_rank`` is the rank if all four weigh the same.
+    """
+    deciles = [f"rank_{name}" for name, _, _ in METRICS]
+    combinations = checkpointed(scores.groupBy(*deciles).agg(F.count(F.lit(1)).alias("_n")))
+    part = scores.sparkSession.range(steps + 1)
+    weights = part.toDF("a").join(part.toDF("b"), F.expr(f"a + b <= {steps}")).join(part.toDF("c"), F.expr(f"a + b + c <= {steps}"))
+    weights = weights.select(F.array("a", "b", "c", F.lit(steps) - F.col("a") - F.col("b") - F.col("c")).alias("_w"))
+    listed = combinations.withColumn("_w", F.explode(weights.select(F.collect_list("_w")).scalar()))
+    total = sum((F.get("_w", F.lit(k)) * F.col(d) for k, d in enumerate(deciles)), F.lit(0))
+    above = Window.partitionBy("_w").orderBy(F.desc("_total")).rangeBetween(Window.unboundedPreceding, -1)
+    ranked = listed.withColumn("_total", total).withColumn("_rank", 1 + F.coalesce(F.sum("_n").over(above), F.lit(0)))
+    equal = F.array(*[F.lit(steps // 4).cast("long")] * 4)
+    ranks = ranked.groupBy(*deciles).agg(
+        F.max(F.when(F.col("_w") == equal, F.col("_rank"))).alias("equal_rank"), F.min("_rank").alias("best_rank"), F.max("_rank").alias("worst_rank"), F.avg("_rank").alias("mean_rank")
+    )
+    return scores.select("repo_id", *deciles).join(F.broadcast(ranks), deciles).select("repo_id", "equal_rank", "best_rank", "worst_rank", "mean_rank")
+
+
 def scores_over_time(dim: DataFrame, fact: DataFrame, as_of_dates: list[date]) -> DataFrame:
     """Scores and ranks recomputed for several ``as_of`` dates in one job.
 

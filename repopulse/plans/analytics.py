@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse import DEFAULT_AS_OF
-from repopulse.operators import activity, commit_details, history, scoring
+from repopulse.operators import activity, collection, commit_details, history, revisions, scoring
 from repopulse.plans.silver import Layers
 from repopulse.sources.workspace import publish
 
@@ -207,3 +207,32 @@ def repo_weekly_scores_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_option_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How ranks change with exact ties, and with unknown close times scored worst."""
     return scoring.compare_options(publish(Layers(spark, data_dir).scoring_repositories, "score_option_comparison", "scores"))
+
+
+def score_weight_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each repository's rank depends on the weights of the sub-scores."""
+    return scoring.weight_sensitivity(publish(Layers(spark, data_dir).scoring_repositories, "score_weight_sensitivity", "scores"))
+
+
+def missing_item_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Issue and pull-request numbers that no export listed, for the collector to fetch again."""
+    raw = Layers(spark, data_dir).raw
+    return collection.missing_item_ranges(raw.pull_requests, raw.issues, raw.table("raw_pull_request_events"))
+
+
+def inherited_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits that repositories, such as forks, carry from older ones."""
+    raw = Layers(spark, data_dir).raw
+    return collection.inherited_commits(raw.commits, raw.repositories)
+
+
+def open_time_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of pull requests and issues still open after so many days, per repository."""
+    layers = Layers(spark, data_dir)
+    return activity.open_time_survival(layers.pull_requests, layers.issues, AS_OF)
+
+
+def activity_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of the daily fact, with the exports between which it was known."""
+    raw = Layers(spark, data_dir).raw
+    return publish(revisions.activity_revisions(raw.commits, raw.pull_requests, raw.issues), "activity_revisions")

@@ -9,7 +9,7 @@ import os
 import duckdb
 from pyspark.sql import DataFrame
 
-RAW = ["raw_repositories", "raw_commits", "raw_pull_requests", "raw_issues"]
+RAW = ["raw_repositories", "raw_commits", "raw_pull_requests", "raw_issues", "raw_pull_request_events"]
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

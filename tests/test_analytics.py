@@ -11,7 +11,7 @@ REPORTS = [
     "issue_label_counts", "rolling_7d_commits", "commit_spike_detection", "top_committers_per_repo", "repo_bus_factor",
     "first_time_contributors", "bot_activity_share", "commit_hour_heatmap", "commit_type_breakdown", "late_commit_report",
     "contributor_monthly_active", "contributor_retention_cohorts", "activity_rollup_language_month", "owner_summary", "stale_repositories",
-    "orphan_activity_report", "repo_activity_streaks",
+    "orphan_activity_report", "repo_activity_streaks", "missing_item_ranges", "inherited_commits", "open_time_survival", "activity_revisions",
 ]
 
 

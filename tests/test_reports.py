@@ -1,6 +1,8 @@
 """Reports over small made-up exports, with results worked out by hand."""
 
 import datetime as dt
+import itertools
+import random
 
 from repopulse.operators import activity, commit_details, history, marts, scoring
 from repopulse.plans import warehouse
@@ -89,3 +91,15 @@ def test_published_tables_replace_earlier_ones(spark, small_dir):
     assert rows(warehouse.publish_warehouse(spark, small_dir)) == first and len(first) == 13
     counts = {(schema, name): n for schema, name, n in first}
     assert spark.sql("SELECT count(*) FROM gold.scoring_repositories").first()[0] == counts["gold", "scoring_repositories"] > 0
+
+
+def test_weights_move_ranks_as_brute_force_says(spark):
+    rng = random.Random(3)
+    deciles = {f"r{k}": [rng.randint(1, 4) for _ in range(4)] for k in range(40)}
+    table = spark.createDataFrame([(r, *d) for r, d in deciles.items()], "repo_id string, rank_commits long, rank_prs long, rank_contributors long, rank_reaction_time long")
+    found = {r.repo_id: tuple(r)[1:] for r in scoring.weight_sensitivity(table, 8).collect()}
+    weights = [w for w in itertools.product(range(9), repeat=4) if sum(w) == 8]
+    totals = [{r: sum(a * b for a, b in zip(w, d)) for r, d in deciles.items()} for w in weights]
+    for repo in deciles:
+        ranks = [1 + sum(other > total[repo] for other in total.values()) for total in totals]
+        assert found[repo][:3] == (ranks[weights.index((2, 2, 2, 2))], min(ranks), max(ranks)) and abs(found[repo][3] - sum(ranks) / len(ranks)) < 1e-9
