@@ -63,21 +63,27 @@ class ItemIndex:
             for term, score in zip(at, scores / scores.sum()):
                 self.postings[term][0].append(entry)
                 self.postings[term][1].append(float(score))
-        # The last row stands for words that no item has.
-        self.block_most = np.zeros((len(self.terms) + 1, ceil(len(bags) / BLOCK)), np.float32)
-        for term, (entries, scores) in enumerate(self.postings):
-            np.maximum.at(self.block_most[term], np.array(entries) // BLOCK, scores)
+        # For every term its blocks with their largest scores; the last term stands for words that no item has.
+        blocks, most = [], []
+        for entries, scores in self.postings:
+            at, first = np.unique(np.array(entries) // BLOCK, return_index=True)
+            blocks.append(at)
+            most.append(np.maximum.reduceat(scores, first))
+        self.block_starts = np.cumsum([0, *map(len, blocks), 0])
+        self.blocks, self.block_most = (np.concatenate([np.zeros(0, kind), *parts]).astype(kind) for kind, parts in ((np.int64, blocks), (np.float64, most)))
 
     def search(self, terms: np.ndarray, threshold: float) -> dict[int, float]:
         """Every entry that the distinct ``terms`` give a score of at least ``threshold``, with its score."""
         found: dict[int, float] = {}
-        for block in np.flatnonzero(self.block_most[terms].sum(0) >= threshold - 1e-6):
-            end, cursors = (block + 1) * BLOCK, []
-            for t, most in zip(terms.tolist(), self.block_most[terms, block].tolist()):
-                if most:
-                    entries, scores = self.postings[t]
-                    at = bisect_left(entries, block * BLOCK)
-                    cursors.append([entries[at], at, most, entries, scores])
+        sizes = self.block_starts[terms + 1] - self.block_starts[terms]
+        held = np.repeat(self.block_starts[terms] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        blocks, maxima = self.blocks[held], self.block_most[held]
+        for block in np.flatnonzero(np.bincount(blocks, maxima) >= threshold - 1e-6):
+            end, cursors, here = (block + 1) * BLOCK, [], blocks == block
+            for t, most in zip(np.repeat(terms, sizes)[here].tolist(), maxima[here].tolist()):
+                entries, scores = self.postings[t]
+                at = bisect_left(entries, block * BLOCK)
+                cursors.append([entries[at], at, most, entries, scores])
             while cursors:
                 # Entries before the pivot, where the maxima first add up to the threshold, cannot reach it.
                 cursors.sort(key=itemgetter(0))
