@@ -35,8 +35,8 @@ from repopulse.sources.workspace import checkpointed, publish
 
 #: Positions of a signature: a prime, so that steps of any length visit each position once.
 POSITIONS = 127
-#: Texts of a large bucket that a task compares with as many others at a time.
-CHUNK = 128
+#: Texts of a large bucket that a task compares with as many others at a time, and bytes of their shingles, unless one text has more.
+CHUNK, CHUNK_BYTES = 128, 16 << 20
 #: Positions in a band, of 21 bands: texts that are 0.8 alike share a bucket with probability 0.998.
 BAND_ROWS = 6
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -190,9 +190,11 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     classes = checkpointed(connected_components(links))
     # A bucket of two is done; in a larger one, only its smallest text has met all others.
     placed = members.where("n > 2").join(classes, F.col("id") == F.col("node"), "left").select("bucket", "id", "n", F.coalesce("component", "id").alias("component"))
-    split = checkpointed(placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket"))
-    chunks = F.ceil(F.col("n") / CHUNK)
-    rest = checkpointed(placed.join(split, "bucket").select("bucket", "id", "component", chunks.alias("chunks"), F.pmod(F.xxhash64("id"), chunks).alias("chunk")))
+    sizes = checkpointed(bags.select("id", (F.octet_length("names") + F.octet_length("weights")).cast("long").alias("bytes")))
+    chunks = F.greatest(F.ceil(F.first("n") / CHUNK), F.ceil(F.sum("bytes") / CHUNK_BYTES))
+    spread = placed.join(sizes, "id").groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), chunks.alias("chunks"))
+    split = checkpointed(spread.where("low < high").select("bucket", "chunks"))
+    rest = checkpointed(placed.join(split, "bucket").select("bucket", "id", "component", "chunks", F.pmod(F.xxhash64("id"), F.col("chunks")).alias("chunk")))
     held = checkpointed(bags.join(signed.select("id", "buckets"), "id"))
     blocks = publish(rest.join(held, "id").groupBy("bucket", "chunk", "chunks").agg(F.collect_list(F.struct("id", "component", "buckets", "names", "weights")).alias("texts")), "near_duplicates", "blocks")
     left = blocks.select("bucket", F.col("chunk").alias("own"), F.explode(F.expr("sequence(chunk, chunks - 1)")).alias("chunk"), F.col("texts").alias("texts_a"))

@@ -26,7 +26,9 @@ def edited(text: str, every: int) -> str:
     return " ".join(f"new{k}" if k % every == every // 2 else w for k, w in enumerate(text.split()))
 
 
-def test_near_duplicate_classes_match_brute_force(spark):
+@pytest.mark.parametrize("chunk_bytes", [3000, near_duplicates.CHUNK_BYTES])
+def test_near_duplicate_classes_match_brute_force(spark, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(near_duplicates, "CHUNK_BYTES", chunk_bytes)
     base = [prose(k, 200) for k in range(12)]
     texts = base + [edited(t, 60) for t in base[:6]] + [edited(t, 10) for t in base[:6]] + [base[0].upper() + "!"] * 40 + [edited(base[1], 50 + k) for k in range(30)]
     texts += [None, "", "...", "short", "short", " ".join(["again and again we say"] * 60), prose(99, 30_000)]
@@ -69,6 +71,13 @@ def test_search_finds_every_item_at_the_threshold():
         assert set(index.search(terms, 0.2)) == set(np.flatnonzero(scores >= 0.2))
 
 
+def test_the_index_grows_with_its_items_alone():
+    items = [(k, " ".join(f"w{k}x{j}" for j in range(8)), f"a{k} b{k}") for k in range(3000)]
+    index = decontamination.ItemIndex(items)
+    assert len(index.block_most) <= sum(len(p[0]) for p in index.postings) == 30_000
+    assert list(index.hits(items[77][1] + " " + items[77][2], 0.7)) == [77]
+
+
 def test_quality_is_learned_and_holds_out_of_sample(spark):
     texts = [prose(k, 60).capitalize() + "." if k % 3 else prose(k, 60).upper().replace(" ", " %% ") for k in range(300)] + [None, ""]
     docs = documents(spark, texts)
