@@ -144,8 +144,9 @@ def assemble_captures(found: DataFrame) -> DataFrame:
     # Nearly always the records of a capture name the same one; only where they don't, groups are joined.
     group = F.coalesce(F.get("concurrent_to", F.lit(0)), "record_id")
     grouped = found.withColumn("group", group)
-    touched = grouped.select("group", F.explode(F.array_append(F.coalesce("concurrent_to", F.array().cast("array<string>")), F.col("record_id"))).alias("other"))
-    groups = grouped.select(F.col("group").alias("other")).distinct()
+    links = publish(grouped.select("group", "record_id", "concurrent_to"), "warc", "links")
+    touched = links.select("group", F.explode(F.array_append(F.coalesce("concurrent_to", F.array().cast("array<string>")), F.col("record_id"))).alias("other"))
+    groups = links.select(F.col("group").alias("other")).distinct()
     joined = checkpointed(touched.where(F.col("other") != F.col("group")).join(groups, "other", "left_semi").select("group", "other"))
     if not joined.isEmpty():
         places = checkpointed(connected_components(joined)).toDF("group", "component")
