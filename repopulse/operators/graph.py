@@ -90,9 +90,9 @@ def weighted_pagerank(commits: DataFrame, damping: float = 0.85, tol: float = 1e
         w.join(login_total, "author_login").join(repo_total, "repo_full_name")
         .select("author_login", "repo_full_name", (F.col("w") / F.col("_lt")).alias("p_login"), (F.col("w") / F.col("_rt")).alias("p_repo"))
     )
-    # Two copies of the edge list, hash-partitioned by each side's key and
-    # checkpointed with that partitioning, so the joins of every sweep read
-    # them in place and shuffle only the (small) rank tables.
+    # Two copies of the edge list, each checkpointed in the order of one side's
+    # key.  Spark does not know how a checkpoint is partitioned, so every join
+    # still shuffles it.
     parts = int(commits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     by_repo = checkpointed(arcs.repartition(parts, "repo_full_name"))
     by_login = checkpointed(arcs.repartition(parts, "author_login"))
