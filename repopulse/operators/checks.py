@@ -103,63 +103,81 @@ def missing_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 # ---------------------------------------------------------------- quality report
 
+#: Declared checks: columns without repeated values, columns without NULLs, and the values that a column may take.
+_UNIQUE = {
+    "raw_repositories": "full_name", "stg_repositories": "repo_id", "dim_repository": "repo_id", "scoring_repositories": "repo_id",
+    "stg_pull_requests": "pr_number", "stg_issues": "issue_number", "stg_commits": "commit_sha",
+}
+_NOT_NULL = {
+    "raw_commits": ["sha"], "raw_pull_requests": ["pr_number"], "raw_issues": ["issue_number"], "stg_pull_requests": ["repo_id"],
+    "stg_commits": ["day_of_week"], "scoring_repositories": ["score_global", "repo_rank"],
+}
+_ACCEPTED = {"stg_commits": {"day_of_week": range(7)}}
+#: Rules on single rows, by what holds for a row that breaks them.
+_ROW_RULES = {
+    "stg_pull_requests": {"chronological_coherence": "closed_at <= created_at"},
+    "stg_issues": {"chronological_coherence": "closed_at <= created_at"},
+    "scoring_repositories": {"merge_rate_coherence": "total_merged_lifetime > total_prs_lifetime_lifetime"},
+}
+CHECKED_TABLES = list(dict.fromkeys([*_UNIQUE, *_NOT_NULL]))
+
+
+def row_checks(table: str) -> dict[str, str]:
+    """The declared checks of a table that look at one row at a time, with the SQL condition of a failing row.
+
+    A table that watches these conditions (see
+    :class:`~repopulse.sources.tables.VersionedTable`) knows their counts once it is written.
+    """
+    columns = [c for c in (_UNIQUE.get(table), *_NOT_NULL.get(table, [])) if c]
+    return {f"not_null:{table}.{c}": f"{c} IS NULL" for c in columns} | _ROW_RULES.get(table, {})
 
-def _count(df: DataFrame, check_id: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(check_id).alias("check_id"), "failures")
-
-
-def _not_null_counts(table: str, df: DataFrame, cols: list[str]) -> list[DataFrame]:
-    """All not-null checks of one table in a single aggregation, as one row per check."""
-    aggs = [F.count_if(F.col(c).isNull()).alias(c) for c in cols]
-    wide = df.agg(*aggs)
-    stacked = F.explode(F.array(*[F.struct(F.lit(f"not_null:{table}.{c}").alias("check_id"), F.col(c).alias("failures")) for c in cols]))
-    return [wide.select(stacked.alias("s")).select("s.check_id", F.col("s.failures").cast("long").alias("failures"))]
-
-
-def _unique_and_not_null(table: str, df: DataFrame, col: str) -> DataFrame:
-    """Both checks of one column from a single grouping: repeated non-NULL values, and NULL rows."""
-    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_c"))
-    both = counts.agg(
-        F.count_if(F.col(col).isNotNull() & (F.col("_c") > 1)).alias("u"),
-        F.coalesce(F.sum(F.when(F.col(col).isNull(), F.col("_c"))), F.lit(0)).alias("n"),
-    )
-    pairs = F.array(
-        F.struct(F.lit(f"unique:{table}.{col}").alias("check_id"), F.col("u").cast("long").alias("failures")),
-        F.struct(F.lit(f"not_null:{table}.{col}").alias("check_id"), F.col("n").cast("long").alias("failures")),
-    )
-    return both.select(F.explode(pairs).alias("s")).select("s.check_id", "s.failures")
 
+def table_checks(table: str, df: DataFrame, known: dict[str, int] | None = None) -> DataFrame:
+    """All declared checks of one table from a single pass: ``(check_id, failures)``.
 
-def quality_report(t: dict[str, DataFrame], rules: dict[str, DataFrame]) -> DataFrame:
+    Checks on values group the rows by value; those on rows are added up in
+    the same grouping, unless ``known`` gives their counts.
+    """
+    known = {check: n for check, n in (known or {}).items() if check in row_checks(table)}
+    open_rows = {check: condition for check, condition in row_checks(table).items() if check not in known}
+    by_value = {f"unique:{table}.{_UNIQUE[table]}": (_UNIQUE[table], F.col("_n") > 1)} if table in _UNIQUE else {}
+    for column, values in _ACCEPTED.get(table, {}).items():
+        by_value[f"accepted_values:{table}.{column}"] = (column, ~F.col("_value").isin([str(v) for v in values]))
+    failures = {check: F.lit(n) for check, n in known.items()}
+    if open_rows or by_value:
+        flags = [F.expr(condition).alias(f"_r{k}") for k, condition in enumerate(open_rows.values())]
+        values = [F.struct(F.lit(check).alias("_check"), F.col(column).cast("string").alias("_value")) for check, (column, _) in by_value.items()]
+        if len(values) > 1:  # a row appears once per check on values; its own flags count at the first
+            rows = df.select(*flags, F.posexplode(F.array(*values)).alias("_at", "_v")).select("*", "_v.*")
+        else:
+            column = F.col(_UNIQUE[table]) if values else F.lit(None)
+            rows = df.select(*flags, F.lit(0).alias("_at"), F.lit(next(iter(by_value), "")).alias("_check"), column.alias("_value"))
+        groups = rows.groupBy("_check", "_value").agg(F.count(F.lit(1)).alias("_n"), *(F.count_if((F.col("_at") == 0) & F.col(f"_r{k}")).alias(f"_r{k}") for k in range(len(flags))))
+        failures |= {check: F.coalesce(F.sum(f"_r{k}"), F.lit(0)) for k, check in enumerate(open_rows)}
+        failures |= {check: F.count_if((F.col("_check") == check) & F.col("_value").isNotNull() & fails) for check, (_, fails) in by_value.items()}
+    else:
+        groups = df.sparkSession.range(1)
+    totals = groups.agg(*(n.cast("long").alias(f"_f{k}") for k, n in enumerate(failures.values())))
+    listed = F.array(*(F.struct(F.lit(check).alias("check_id"), F.col(f"_f{k}").alias("failures")) for k, check in enumerate(failures)))
+    return totals.select(F.inline(listed))
+
+
+def quality_report(t: dict[str, DataFrame], fact: DataFrame, known: dict[str, dict[str, int]] | None = None) -> DataFrame:
     """One row per declared check: ``(check_id, failures)``.
 
-    ``t`` maps table names to DataFrames (bronze, silver and gold); ``rules``
-    maps business-rule names to their violation DataFrames.  Unique and
-    not-null checks of the same column share one grouping; the other
-    not-null checks of a table share one aggregation.
+    ``t`` maps the names in :data:`CHECKED_TABLES` to bronze, silver and gold
+    tables, each of which is read once for its own checks; ``known`` gives the
+    counts that were taken when a table was written.
     """
-    unique = [
-        ("raw_repositories", "full_name"), ("stg_repositories", "repo_id"), ("dim_repository", "repo_id"),
-        ("scoring_repositories", "repo_id"), ("stg_pull_requests", "pr_number"), ("stg_issues", "issue_number"),
-        ("stg_commits", "commit_sha"),
-    ]
-    not_null: dict[str, list[str]] = {}
-    for table, col in [
-        ("raw_commits", "sha"), ("raw_pull_requests", "pr_number"), ("raw_issues", "issue_number"),
-        ("stg_pull_requests", "repo_id"), ("stg_commits", "day_of_week"),
-        ("scoring_repositories", "score_global"), ("scoring_repositories", "repo_rank"),
-    ]:
-        not_null.setdefault(table, []).append(col)
-    parts: list[DataFrame] = [_unique_and_not_null(table, t[table], col) for table, col in unique]
-    for table, cols in not_null.items():
-        parts += _not_null_counts(table, t[table], cols)
-    parts.append(_count(check_accepted_values(t["stg_commits"], "day_of_week", list(range(7))), "accepted_values:stg_commits.day_of_week"))
-    parts.append(_count(
-        check_relationships(t["scoring_repositories"], "repo_id", t["dim_repository"], "repo_id"),
-        "relationships:scoring_repositories.repo_id",
-    ))
-    parts += [_count(df, name) for name, df in rules.items()]
-    return reduce(DataFrame.unionByName, parts)
+    dim, scores = t["dim_repository"], t["scoring_repositories"]
+    between = {
+        "relationships:scoring_repositories.repo_id": check_relationships(scores, "repo_id", dim, "repo_id"),
+        "ranking_consistency": check_ranking(scores),
+        "scoring_completeness": check_completeness(dim, fact, scores),
+    }
+    parts = [table_checks(name, t[name], (known or {}).get(name)) for name in CHECKED_TABLES]
+    parts += [df.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(check).alias("check_id"), "failures") for check, df in between.items()]
+    return reduce(DataFrame.unionByName, parts).groupBy("check_id").agg(F.sum("failures").alias("failures"))
 
 
 # ---------------------------------------------------------------- quarantine

@@ -138,28 +138,23 @@ def check_score_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 27 declared checks over bronze, silver and gold, one failure count each.
 
-    The daily fact and the scores are written once and read back by every
-    check that needs them.
+    The repository dimension, the daily fact and the scores are written once
+    and read back by every check that needs them.
     """
     layers = Layers(spark, data_dir)
+    dim = publish(layers.dim_repository, "quality_report", "dim_repository")
     fact = publish(layers.fact_repo_activity, "quality_report", "fact_repo_activity")
-    scores = publish(scoring.scoring_repositories(layers.dim_repository, fact, layers.as_of), "quality_report", "scoring_repositories")
+    scores = publish(scoring.scoring_repositories(dim, fact, layers.as_of), "quality_report", "scoring_repositories")
     tables = {
         **_raw_tables(layers),
         "stg_repositories": layers.stg_repositories,
         "stg_commits": layers.stg_commits,
         "stg_pull_requests": layers.stg_pull_requests,
         "stg_issues": layers.stg_issues,
-        "dim_repository": layers.dim_repository,
+        "dim_repository": dim,
         "scoring_repositories": scores,
     }
-    rules = {
-        "chronological_coherence": checks.check_chronology(layers.stg_pull_requests, layers.stg_issues),
-        "merge_rate_coherence": checks.check_merge_rate(scores),
-        "ranking_consistency": checks.check_ranking(scores),
-        "scoring_completeness": checks.check_completeness(layers.dim_repository, fact, scores),
-    }
-    return checks.quality_report(tables, rules)
+    return checks.quality_report(tables, fact)
 
 
 def quarantine_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,27 +8,22 @@ from repopulse import DEFAULT_AS_OF
 from repopulse.operators import marts, scoring
 from repopulse.plans.silver import Layers
 from repopulse.sources.raw import RAW_TABLES
-from repopulse.sources.workspace import new_run_dir
+from repopulse.sources.workspace import new_run_dir, write_parquet
 
 
 def publish_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the ``bronze``, ``silver`` and ``gold`` schemas and report the rows of each table.
 
-    Every run writes its tables to a folder of its own, and a name points to
-    the new table only once that is written, so readers never see half a table
-    and no row of an earlier load remains.
+    Every run writes its tables to a folder of its own.  The names point to the
+    new tables only once all of them are written, so a run that stops changes
+    nothing that readers see, and no row of an earlier load remains.
     """
     run = new_run_dir(spark, "publish_warehouse")
-    names: list[tuple[str, str]] = []
+    written: dict[tuple[str, str], str] = {}
 
     def put(schema: str, name: str, df: DataFrame) -> DataFrame:
-        path = f"{run}/{schema}/{name}.parquet"
-        df.write.mode("overwrite").parquet(path)
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
-        spark.sql(f"DROP TABLE IF EXISTS {schema}.{name}")
-        spark.catalog.createTable(f"{schema}.{name}", path=path, source="parquet")
-        names.append((schema, name))
-        return spark.table(f"{schema}.{name}")
+        written[schema, name] = f"{run}/{schema}/{name}.parquet"
+        return write_parquet(df, written[schema, name])
 
     given = Layers(spark, data_dir).raw
     for name in RAW_TABLES:
@@ -43,5 +38,10 @@ def publish_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     put("gold", "dim_date", marts.dim_date(marts.activity_calendar(layers.raw.commits, layers.raw.pull_requests, layers.raw.issues)))
     fact = put("gold", "fact_repo_activity", marts.fact_repo_activity(commits, prs, issues))
     put("gold", "scoring_repositories", scoring.scoring_repositories(dim, fact, DEFAULT_AS_OF))
-    report = [(schema, name, spark.table(f"{schema}.{name}").count()) for schema, name in names]
+    for schema in {schema for schema, _ in written}:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    for (schema, name), path in written.items():
+        spark.sql(f"DROP TABLE IF EXISTS {schema}.{name}")
+        spark.catalog.createTable(f"{schema}.{name}", path=path, source="parquet")
+    report = [(schema, name, spark.table(f"{schema}.{name}").count()) for schema, name in written]
     return spark.createDataFrame(report, "schema_name string, table_name string, row_count long")

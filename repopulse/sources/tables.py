@@ -23,7 +23,7 @@ from functools import reduce
 from operator import and_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,15 +34,22 @@ _MANIFEST = T.StructType([
     T.StructField("paths", T.ArrayType(T.StringType())),
     T.StructField("row_count", T.LongType()),
     T.StructField("schema_json", T.StringType()),
+    T.StructField("counts", T.MapType(T.StringType(), T.LongType())),
 ])
 
 
 class VersionedTable:
-    """A table stored under ``path`` as data folders plus a version manifest."""
+    """A table stored under ``path`` as data folders plus a version manifest.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``watched`` names conditions in SQL.  A commit counts the rows that meet
+    them while it writes these rows, and keeps the table's totals with the new
+    version, so that nobody has to read the table to know them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, watched: dict[str, str] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.watched = watched or {}
         self._known: list[Row] | None = None
 
     @property
@@ -84,6 +91,8 @@ class VersionedTable:
         if head is None:
             return None
         schema = T.StructType.fromJson(json.loads(head.schema_json))
+        if not head.paths:
+            return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*head.paths)
 
     def commit(self, df: DataFrame, mode: str, run_id: str | None = None) -> Row:
@@ -99,14 +108,24 @@ class VersionedTable:
             return done
         head = self.head()
         folder = f"{self.path}/data/{run_id}"
-        df.write.mode("overwrite").parquet(folder)
-        written = self.spark.read.parquet(folder)
-        added = written.count()
+        counts = self._write_watched(df, folder)
+        added = self.spark.read.parquet(folder).count()
         if mode == "append" and head is not None:
+            before = head.counts or {}
+            counts = {name: before[name] + n for name, n in counts.items() if name in before}
             paths, total = list(head.paths) + [folder], head.row_count + added
         else:
             paths, total = [folder], added
-        return self._record(run_id, mode, paths, total, df.schema)
+        return self.record([(run_id, mode, paths, total)], df.schema, counts)[0]
+
+    def _write_watched(self, df: DataFrame, folder: str) -> dict[str, int]:
+        """Write ``df`` and count the rows that meet the watched conditions on their way."""
+        seen = Observation()
+        if self.watched:
+            df = df.observe(seen, *(F.count_if(F.expr(condition)).alias(f"c{k}") for k, condition in enumerate(self.watched.values())))
+        df.write.mode("overwrite").parquet(folder)
+        found = seen.get if self.watched else {}
+        return {name: found.get(f"c{k}") or 0 for k, name in enumerate(self.watched)}
 
     def committed(self, run_id: str) -> Row | None:
         """The version that ``run_id`` committed, if it did."""
@@ -116,11 +135,11 @@ class VersionedTable:
         """Make a written version visible."""
         return self.record([(run_id, mode, paths, row_count)], schema)[0]
 
-    def record(self, written: list[tuple[str, str, list[str], int]], schema: T.StructType) -> list[Row]:
+    def record(self, written: list[tuple[str, str, list[str], int]], schema: T.StructType, counts: dict[str, int] | None = None) -> list[Row]:
         """Make several written versions visible at once, each given as run id, mode, folders and row count."""
         head = self.head()
         first = head.version + 1 if head else 1
-        rows = [Row(version=k, run_id=run_id, mode=mode, paths=paths, row_count=n, schema_json=json.dumps(schema.jsonValue())) for k, (run_id, mode, paths, n) in enumerate(written, first)]
+        rows = [Row(version=k, run_id=run_id, mode=mode, paths=paths, row_count=n, schema_json=json.dumps(schema.jsonValue()), counts=counts) for k, (run_id, mode, paths, n) in enumerate(written, first)]
         self.spark.createDataFrame(rows, _MANIFEST).coalesce(1).write.mode("append").json(self._manifest_path)
         self._known = [*self.versions(), *rows]
         return rows
@@ -163,12 +182,6 @@ class KeyedTable(VersionedTable):
             counts = []
         return {r[_BUCKET]: f"{folder}/{_BUCKET}={r[_BUCKET]}" for r in counts}, sum(r["count"] for r in counts)
 
-    def read(self, version: Row | None = None) -> DataFrame | None:
-        head = version or self.head()
-        if head is not None and not head.paths:
-            return self.spark.createDataFrame([], T.StructType.fromJson(json.loads(head.schema_json)))
-        return super().read(head)
-
     def commit(self, df: DataFrame, mode: str = "replace", run_id: str | None = None) -> Row:
         """Replace the table with ``df``."""
         if mode != "replace":

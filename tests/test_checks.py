@@ -45,6 +45,25 @@ def test_checks_find_planted_violations(spark):
     assert [(r.entity_id, r.entity_type) for r in rows] == [(4, "pull_request")]
 
 
+def test_one_pass_over_a_table_equals_its_single_checks(spark):
+    """Made-up staged commits with repeated, NULL and impossible values; known counts are taken as they are."""
+    rows = [("s1", 0), ("s1", 9), ("s2", None), (None, 9), (None, 3), ("s3", 8), ("s3", 1), ("s3", 1)]
+    df = spark.createDataFrame(rows, "commit_sha string, day_of_week long")
+    expected = {
+        "unique:stg_commits.commit_sha": checks.check_unique(df, ["commit_sha"]).count(),
+        "not_null:stg_commits.commit_sha": checks.check_not_null(df, "commit_sha").count(),
+        "not_null:stg_commits.day_of_week": checks.check_not_null(df, "day_of_week").count(),
+        "accepted_values:stg_commits.day_of_week": checks.check_accepted_values(df, "day_of_week", list(range(7))).count(),
+    }
+    assert list(expected.values()) == [2, 2, 1, 2]
+    assert {r.check_id: r.failures for r in checks.table_checks("stg_commits", df).collect()} == expected
+    assert {r.failures for r in checks.table_checks("stg_commits", df.limit(0)).collect()} == {0}
+    known = {"not_null:stg_commits.commit_sha": 70, "not_null:stg_commits.day_of_week": 80}
+    assert {r.check_id: r.failures for r in checks.table_checks("stg_commits", df, known).collect()} == expected | known
+    only_rows = {r.check_id: r.failures for r in checks.table_checks("raw_commits", df.toDF("sha", "d"), {"not_null:raw_commits.sha": 5}).collect()}
+    assert only_rows == {"not_null:raw_commits.sha": 5}
+
+
 def test_quality_report_has_27_checks(spark):
     report = jobs.quality_report(spark, sf_dir("sf0.001"))
     assert report.count() == 27

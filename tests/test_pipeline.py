@@ -5,7 +5,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from repopulse.operators import checks
 from repopulse.plans.pipeline import Warehouse, weekly_refresh
+from repopulse.sources.tables import VersionedTable
 
 # Made-up weekly export files for three repositories.
 FILES = {
@@ -60,3 +62,24 @@ def test_two_weeks_and_a_rerun(spark):
     history = wh.read("snapshots", "snap_repositories")
     assert history.where(F.col("full_name") == "a/x").count() == 2 and history.where("valid_to IS NULL").count() == 3
     assert wh.read("audit", "quality_report").count() == 27
+    # Counts taken on writing equal those of the stored tables, also of one that grew by appends.
+    report = {r.check_id: r.failures for r in wh.read("audit", "quality_report").collect()}
+    names = {"raw": "bronze", "stg": "silver", "dim": "gold", "scoring": "gold"}
+    tables = {t: wh.read(names[t.split("_")[0]], t) for t in checks.CHECKED_TABLES}
+    assert report == {r.check_id: r.failures for r in checks.quality_report(tables, wh.read("gold", "fact_repo_activity")).collect()}
+    assert set(wh.table("silver", "stg_commits").head().counts) == set(checks.row_checks("stg_commits"))
+    # Readers keep their release while another refresh is under way.
+    release = wh.releases.latest()
+    wh.table("gold", "scoring_repositories").commit(release.read("gold.scoring_repositories").limit(0), "replace", "unfinished")
+    assert release.read("gold.scoring_repositories").count() == wh.releases.latest().read("gold.scoring_repositories").count() > 0
+    assert {"bronze.raw_commits", "silver.stg_issues", "gold.fact_repo_activity", "audit.quality_report"} <= set(release.names())
+
+
+def test_counts_taken_on_writing(spark):
+    folder = tempfile.mkdtemp(prefix="watched-")
+    table = VersionedTable(spark, folder, {"no name": "name IS NULL", "old": "age > 90"})
+    rows = spark.createDataFrame([("a", 95), (None, 91), (None, 3)], "name string, age int")
+    assert table.commit(rows.limit(0), "replace").counts == {"no name": 0, "old": 0}
+    assert table.commit(rows.repartition(3), "append").counts == {"no name": 2, "old": 2}
+    assert table.commit(rows.where("age < 90"), "append").counts == {"no name": 3, "old": 2}
+    assert VersionedTable(spark, folder).head().counts == {"no name": 3, "old": 2}
