@@ -12,6 +12,7 @@ from repopulse.plans import maintenance, upserts
 from repopulse.plans.silver import Layers
 from repopulse.sources.ledger import TableExports
 from repopulse.sources.raw import RAW_KEYS, RAW_TABLES, RawTables
+from repopulse.sources.releases import Releases
 from repopulse.sources.tables import VersionedTable
 
 
@@ -37,7 +38,13 @@ def test_scores_equal_a_rebuild_also_after_stops(spark, small_dir):
     resumed = upserts.weekly_refresh_upsert(spark, small_dir, warehouse)
     expected = _rows(Layers(spark, folder).scoring_repositories.select(resumed.columns))
     assert _rows(resumed) == expected and expected
+    before = Releases(spark, f"{warehouse}/releases").latest()
     assert _rows(upserts.weekly_refresh_upsert(spark, small_dir, warehouse)) == expected
+    after = Releases(spark, f"{warehouse}/releases").latest()
+    assert before.versions["scoring_repositories"] < after.versions["scoring_repositories"]
+    for release in (before, after):
+        assert _rows(release.read("scoring_repositories").select(resumed.columns)) == expected
+        assert release.read("stg_commits").count() == upserts.Warehouse(spark, warehouse).silver["stg_commits"].row_count()
 
 
 def test_history_goes_on_after_a_stop(spark, small_dir):
