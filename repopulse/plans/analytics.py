@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse import DEFAULT_AS_OF
-from repopulse.operators import activity, collection, commit_details, history, revisions, scoring
+from repopulse.operators import activity, collection, commit_details, history, related, revisions, scoring
 from repopulse.plans.silver import Layers
 from repopulse.sources.workspace import publish
 
@@ -236,3 +236,9 @@ def activity_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of the daily fact, with the exports between which it was known."""
     raw = Layers(spark, data_dir).raw
     return publish(revisions.activity_revisions(raw.commits, raw.pull_requests, raw.issues), "activity_revisions")
+
+
+def related_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each repository, the ten others whose contributors overlap most with its own."""
+    raw = Layers(spark, data_dir).raw
+    return related.related_repositories(related.contributors(raw.commits, raw.pull_requests))

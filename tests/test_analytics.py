@@ -12,6 +12,7 @@ REPORTS = [
     "first_time_contributors", "bot_activity_share", "commit_hour_heatmap", "commit_type_breakdown", "late_commit_report",
     "contributor_monthly_active", "contributor_retention_cohorts", "activity_rollup_language_month", "owner_summary", "stale_repositories",
     "orphan_activity_report", "repo_activity_streaks", "missing_item_ranges", "inherited_commits", "open_time_survival", "activity_revisions",
+    "related_repositories",
 ]
 
 

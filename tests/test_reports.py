@@ -4,7 +4,7 @@ import datetime as dt
 import itertools
 import random
 
-from repopulse.operators import activity, commit_details, history, marts, scoring
+from repopulse.operators import activity, commit_details, history, marts, related, scoring
 from repopulse.plans import warehouse
 
 COMMIT = "repo_full_name string, sha string, author_date timestamp_ntz, message string, export_file string"
@@ -103,3 +103,16 @@ def test_weights_move_ranks_as_brute_force_says(spark):
     for repo in deciles:
         ranks = [1 + sum(other > total[repo] for other in total.values()) for total in totals]
         assert found[repo][:3] == (ranks[weights.index((2, 2, 2, 2))], min(ranks), max(ranks)) and abs(found[repo][3] - sum(ranks) / len(ranks)) < 1e-9
+
+
+def test_related_repositories_are_exact_with_and_without_busy_logins(spark):
+    """Some logins work on most repositories, and many repositories have nobody else."""
+    rng = random.Random(5)
+    teams = {f"r{k:02}": {f"p{rng.randint(0, 30)}" for _ in range(rng.randint(0, 4))} | {h for h in ("h1", "h2", "h3") if rng.random() < 0.6} for k in range(70)}
+    members = spark.createDataFrame([(r, p) for r, team in teams.items() for p in team], "repo string, login string")
+    expected = set()
+    for repo, team in teams.items():
+        others = sorted((-len(team & t) / len(team | t), other, len(team & t)) for other, t in teams.items() if other != repo and team & t)
+        expected |= {(repo, other, i + 1, shared, -minus) for i, (minus, other, shared) in enumerate(others[:4])}
+    for busy in (1000, 12, 0):
+        assert {tuple(r) for r in related.related_repositories(members, 4, busy).collect()} == expected
