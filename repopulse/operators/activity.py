@@ -233,18 +233,20 @@ def rolling_7d_commits(commits: DataFrame) -> DataFrame:
 def commit_spike_detection(commits: DataFrame, start: date, end: date, baseline_days: int = 28, sigmas: float = 3.0, min_commits: int = 5) -> DataFrame:
     """Repository days whose commits exceed the trailing mean by ``sigmas`` population deviations.
 
-    Daily counts are densified with zeros from ``start`` to ``end``; days with a
-    full ``baseline_days`` history are tested.
+    Days from ``start`` to ``end`` with a full ``baseline_days`` history are
+    tested.  Days without commits count as zeros of the baseline but need no
+    rows: mean and deviation follow from the sums of the counts and of their
+    squares over the active days, in whole numbers up to the last step.
     """
     first, last = as_date(start), as_date(end)
     daily = daily_commit_counts(commits).where(F.col("activity_date").between(first, last))
-    calendar = daily.select("repo_full_name").distinct().select("repo_full_name", F.explode(F.sequence(first, last)).alias("activity_date"))
-    dense = calendar.join(daily, ["repo_full_name", "activity_date"], "left").fillna(0, ["commits"])
-    trail = Window.partitionBy("repo_full_name").orderBy("activity_date").rowsBetween(-baseline_days, -1)
-    scored = dense.select(
+    trail = Window.partitionBy("repo_full_name").orderBy(F.unix_date("activity_date")).rangeBetween(-baseline_days, -1)
+    total = F.coalesce(F.sum("commits").over(trail), F.lit(0))
+    squares = F.coalesce(F.sum(F.col("commits") * F.col("commits")).over(trail), F.lit(0))
+    scored = daily.select(
         "repo_full_name", "activity_date", F.col("commits").cast("long").alias("commits"),
-        F.avg("commits").over(trail).alias("baseline_mean"),
-        F.stddev_pop("commits").over(trail).alias("baseline_sd"),
+        (total / baseline_days).alias("baseline_mean"),
+        (F.sqrt(baseline_days * squares - total * total) / baseline_days).alias("baseline_sd"),
     )
     tested_from = F.date_add(first, baseline_days)
     return scored.where(

@@ -1,6 +1,6 @@
 """Approximate aggregates for very large inputs.
 
-Each trades a bounded error for less state or no global sort: HyperLogLog++
+Each trades a bounded error for less state or no global sort: HyperLogLog
 distinct counts, quantile sketches, and decile boundaries read from a sample
 instead of ranking every row.
 """
@@ -14,10 +14,15 @@ from repopulse.operators.activity import close_hours
 from repopulse.operators.scoring import METRICS, _sort_key
 
 
-def approx_distinct_authors(commits: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct commit authors per repository (HyperLogLog++, relative error ``rsd``)."""
+def approx_distinct_authors(commits: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Approximate distinct commit authors per repository.
+
+    The sketches have up to ``2 ** log_buckets`` buckets, for a relative error
+    of about 1 %, but begin as short lists: the many repositories with few
+    authors cost a few bytes each and are counted all but exactly.
+    """
     return commits.where(F.col("sha").isNotNull() & F.col("author_login").isNotNull()).groupBy("repo_full_name").agg(
-        F.approx_count_distinct("author_login", rsd).cast("long").alias("approx_authors")
+        F.hll_sketch_estimate(F.hll_sketch_agg("author_login", log_buckets)).alias("approx_authors")
     )
 
 

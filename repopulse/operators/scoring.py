@@ -29,6 +29,12 @@ RECENT_COLUMNS = [
     "commits_30d", "prs_merged_30d", "unique_committers_30d", "avg_pr_close_hours_30d",
     "total_prs_lifetime_lifetime", "total_merged_lifetime", "total_issues_lifetime", "total_issues_closed_lifetime",
 ]
+#: Sums over the recent days and over all time, with the columns of the daily fact that they add up.
+RECENT_SUMS = {"commits_30d": "commits_count", "prs_merged_30d": "prs_merged", "unique_committers_30d": "unique_committers"}
+LIFETIME_SUMS = {
+    "total_prs_lifetime_lifetime": "prs_opened", "total_merged_lifetime": "prs_merged",
+    "total_issues_lifetime": "issues_opened", "total_issues_closed_lifetime": "issues_closed",
+}
 #: (decile column, metric column, ascending?) in the order the score adds them up.
 METRICS = [
     ("commits", "commits_30d", True),
@@ -44,28 +50,47 @@ SCORE_COLUMNS = (
 OUTPUT_COLUMNS = DIM_COLUMNS + RECENT_COLUMNS + ["pr_merge_ratio", "issue_resolution_ratio"] + SCORE_COLUMNS
 
 
-def recent_activity(fact: DataFrame, as_of: date | str | Column = DEFAULT_AS_OF, days: int = 30, groups: list[str] | None = None) -> DataFrame:
+def recent_activity(fact: DataFrame, as_of: date | str | Column = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
     """Per repository: sums over fact rows dated ``as_of - days`` or later, plus lifetime totals.
 
     The window has no upper bound (later rows count too) and so covers
     ``days + 1`` dates.  Monthly committers are a sum of daily distinct counts
     and the close time a mean of daily means.
     """
-    groups = list(groups or [])
     recent = F.col("activity_date") >= F.date_sub(as_date(as_of), days)
+    return fact.groupBy("repo_id").agg(
+        *[F.sum(F.when(recent, F.col(c)).otherwise(F.lit(0))).cast("long").alias(name) for name, c in RECENT_SUMS.items()],
+        F.avg(F.when(recent, F.col("avg_pr_close_hours"))).alias("avg_pr_close_hours_30d"),
+        *[F.sum(c).cast("long").alias(name) for name, c in LIFETIME_SUMS.items()],
+    )
 
-    def recent_sum(c: str) -> Column:
-        return F.sum(F.when(recent, F.col(c)).otherwise(F.lit(0))).cast("long")
 
-    return fact.groupBy(*groups, "repo_id").agg(
-        recent_sum("commits_count").alias("commits_30d"),
-        recent_sum("prs_merged").alias("prs_merged_30d"),
-        recent_sum("unique_committers").alias("unique_committers_30d"),
+def activity_over_time(fact: DataFrame, as_of_dates: list[date], days: int = 30) -> DataFrame:
+    """:func:`recent_activity` as of each of several dates, seeing only rows dated on or before it.
+
+    A row of the fact is repeated for the dates that find it recent, some
+    five if they are weekly.  Lifetime totals are running sums over one row
+    per repository and date, and a date without recent rows takes them from
+    the date before.
+    """
+    dates = F.array(*[F.lit(d) for d in sorted(as_of_dates)])
+    later = fact.withColumn("_seen", F.array_min(F.filter(dates, lambda d: d >= F.col("activity_date")))).where("_seen IS NOT NULL")
+    until = F.date_add("activity_date", days)
+    counted = later.withColumn("as_of", F.explode(F.filter(dates, lambda d: (d == F.col("_seen")) | ((d > F.col("_seen")) & (d <= until)))))
+    recent, first = F.col("as_of") <= until, F.col("as_of") == F.col("_seen")
+    dated = counted.groupBy("repo_id", "as_of").agg(
+        *[F.sum(F.when(recent, F.col(c)).otherwise(F.lit(0))).cast("long").alias(name) for name, c in RECENT_SUMS.items()],
         F.avg(F.when(recent, F.col("avg_pr_close_hours"))).alias("avg_pr_close_hours_30d"),
-        F.sum("prs_opened").cast("long").alias("total_prs_lifetime_lifetime"),
-        F.sum("prs_merged").cast("long").alias("total_merged_lifetime"),
-        F.sum("issues_opened").cast("long").alias("total_issues_lifetime"),
-        F.sum("issues_closed").cast("long").alias("total_issues_closed_lifetime"),
+        *[F.sum(F.when(first, F.col(c))).cast("long").alias(name) for name, c in LIFETIME_SUMS.items()],
+    )
+    in_time = Window.partitionBy("repo_id").orderBy("as_of")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = dated.withColumns({name: F.sum(name).over(so_far) for name in LIFETIME_SUMS} | {"_next": F.lead("as_of").over(in_time)})
+    filled = filled.withColumn("_day", F.explode(F.filter(dates, lambda d: (d >= F.col("as_of")) & (F.col("_next").isNull() | (d < F.col("_next"))))))
+    own = F.col("_day") == F.col("as_of")
+    return filled.select(
+        F.col("_day").alias("as_of"), "repo_id", *[F.when(own, F.col(name)).otherwise(F.lit(0)).alias(name) for name in RECENT_SUMS],
+        F.when(own, F.col("avg_pr_close_hours_30d")).alias("avg_pr_close_hours_30d"), *LIFETIME_SUMS,
     )
 
 
@@ -211,12 +236,7 @@ def weight_sensitivity(scores: DataFrame, steps: int = 20) -> DataFrame:
 def scores_over_time(dim: DataFrame, fact: DataFrame, as_of_dates: list[date]) -> DataFrame:
     """Scores and ranks recomputed for several ``as_of`` dates in one job.
 
-    Each fact row is repeated once per date it is visible at (dated on or
-    before it), so every date sees only the activity known then.  The deciles
-    and ranks are computed per date with the same distributed sort.
+    Every date sees only the activity dated on or before it.  The deciles and
+    ranks are computed per date with the same distributed sort.
     """
-    dates = F.array(*[F.lit(d) for d in as_of_dates])
-    visible = fact.withColumn("as_of", F.explode(dates)).where(F.col("activity_date") <= F.col("as_of"))
-    recent = recent_activity(visible, F.col("as_of"), groups=["as_of"])
-    base = base_metrics(dim, recent)
-    return score(base, groups=["as_of"])
+    return score(base_metrics(dim, activity_over_time(fact, as_of_dates)), groups=["as_of"])

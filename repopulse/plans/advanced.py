@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repopulse.operators import approx, graph, scoring
 from repopulse.plans.silver import Layers
+from repopulse.sources.workspace import checkpointed
 
 
 def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +27,7 @@ def approx_top_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_scoring_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repository scores from sampled decile boundaries instead of a global sort."""
     layers = Layers(spark, data_dir)
-    base = scoring.base_metrics(layers.dim_repository, scoring.recent_activity(layers.fact_repo_activity, layers.as_of))
+    base = checkpointed(scoring.base_metrics(layers.dim_repository, scoring.recent_activity(layers.fact_repo_activity, layers.as_of)))
     ranked = scoring.weighted_score(scoring.sub_scores(approx.approx_decile_ranks(base)))
     return ranked.select("repo_id", "rank_commits", "rank_prs", "rank_contributors", "rank_reaction_time", "score_global")
 

@@ -116,3 +116,16 @@ def test_related_repositories_are_exact_with_and_without_busy_logins(spark):
         expected |= {(repo, other, i + 1, shared, -minus) for i, (minus, other, shared) in enumerate(others[:4])}
     for busy in (1000, 12, 0):
         assert {tuple(r) for r in related.related_repositories(members, 4, busy).collect()} == expected
+
+
+def test_metrics_over_time_equal_those_of_each_date(spark):
+    """Made-up activity with long pauses, some of it before the first and after the last date."""
+    rng = random.Random(8)
+    schema = "repo_id string, activity_date date, commits_count long, prs_merged long, unique_committers long, prs_opened long, issues_opened long, issues_closed long, avg_pr_close_hours double"
+    days = {(f"r{rng.randint(0, 12)}", dt.date(2023, 6, 1) + dt.timedelta(rng.choice([rng.randint(0, 40), rng.randint(0, 260)]))) for _ in range(150)}
+    fact = spark.createDataFrame([(r, d, *(rng.randint(0, 9) for _ in range(6)), rng.choice([None, float(rng.randint(1, 99))])) for r, d in sorted(days)], schema)
+    dates = [dt.date(2023, 7, 4), dt.date(2023, 7, 11), dt.date(2023, 7, 18), dt.date(2023, 10, 3), dt.date(2024, 1, 30)]
+    found = scoring.activity_over_time(fact, dates)
+    for day in dates:
+        alone = scoring.recent_activity(fact.where(fact.activity_date <= day), day)
+        assert rows(found.where(found.as_of == day).select(alone.columns)) == rows(alone)
