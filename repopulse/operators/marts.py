@@ -35,28 +35,35 @@ def dim_repository(stg_repos: DataFrame) -> DataFrame:
     )
 
 
+def contributor_repos(activities: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Number and first time of the activities of each login in each repository (and by ``extra`` columns).
+
+    ``activities`` has ``login``, ``repo_id`` and ``at``; the placeholder login
+    ``Unknown`` is left out.
+    """
+    known = activities.where(F.col("login") != UNKNOWN)
+    return known.groupBy(F.col("login").alias("contributor_id"), "repo_id", *(extra or [])).agg(F.min("at").alias("first_at"), F.count(F.lit(1)).alias("activities"))
+
+
+def contributors(pairs: DataFrame) -> DataFrame:
+    """One row per login from its :func:`contributor_repos`."""
+    return pairs.groupBy("contributor_id").agg(
+        F.min("first_at").alias("first_contribution_at"),
+        F.count("repo_id").alias("repos_contributed_to"),
+        F.sum("activities").alias("total_activities"),
+    )
+
+
 def dim_contributor(stg_commits: DataFrame, stg_prs: DataFrame) -> DataFrame:
     """One row per login: first activity, distinct repositories, activity count.
 
     Activities are commits (at ``author_date``) and pull requests (at
-    ``created_at``); the placeholder login ``Unknown`` is left out and issues
-    do not count.  Repeated rows count as separate activities.
+    ``created_at``); issues do not count.  Repeated rows count as separate
+    activities.
     """
-    acts = stg_commits.select(
-        F.col("author_login").alias("login"), "repo_id", F.col("author_date").alias("at")
-    ).unionByName(
-        stg_prs.select(F.col("author_login").alias("login"), "repo_id", F.col("created_at").alias("at"))
-    )
-    return (
-        acts.where(F.col("login") != UNKNOWN)
-        .groupBy("login")
-        .agg(
-            F.min("at").alias("first_contribution_at"),
-            F.count_distinct("repo_id").alias("repos_contributed_to"),
-            F.count(F.lit(1)).alias("total_activities"),
-        )
-        .withColumnRenamed("login", "contributor_id")
-    )
+    commits = stg_commits.select(F.col("author_login").alias("login"), "repo_id", F.col("author_date").alias("at"))
+    opened = stg_prs.select(F.col("author_login").alias("login"), "repo_id", F.col("created_at").alias("at"))
+    return contributors(contributor_repos(commits.unionByName(opened)))
 
 
 def date_spine(spark: SparkSession, as_of: date | str = DEFAULT_AS_OF, years: int = 5) -> DataFrame:

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from repopulse.functions import export_date
 from repopulse.operators import history
-from repopulse.plans import maintenance, upserts
+from repopulse.plans import contributors, maintenance, reference_sql, upserts
 from repopulse.plans.silver import Layers
 from repopulse.sources.ledger import TableExports
 from repopulse.sources.raw import RAW_KEYS, RAW_TABLES, RawTables
 from repopulse.sources.releases import Releases
 from repopulse.sources.tables import VersionedTable
+from tests.oracle import assert_matches_sql
 
 
 def _rows(df):
@@ -72,3 +73,18 @@ def test_incremental_tables_skip_finished_runs(spark, small_dir):
         first = _rows(job(spark, small_dir, folder))
         assert _rows(job(spark, small_dir, folder)) == first
         assert len(VersionedTable(spark, f"{folder}/{name}").versions()) == 2
+
+
+def test_contributors_add_up_whatever_the_order_of_exports(spark, small_dir):
+    """The exports of August come last; a further call finds nothing to do."""
+    raw = RawTables(spark, small_dir)
+    folder = tempfile.mkdtemp(prefix="contributors-")
+    done = contributors.activities(raw.commits, raw.pull_requests)
+    table = contributors.contributor_table(spark, folder)
+    files = len(table.load(contributors.ContributorExports(done.where(F.month(export_date(F.col("export_file"))) != 8))))
+    assert_matches_sql(contributors.dim_contributor_incremental(spark, small_dir, folder), reference_sql("dim_contributor"), small_dir)
+    ledger = contributors.contributor_table(spark, folder).ledger.read()
+    assert ledger.where("loaded_in = 1").count() == files < ledger.count() == ledger.select("export_file").distinct().count()
+    runs = contributors.contributor_table(spark, folder).table.versions()
+    assert_matches_sql(contributors.dim_contributor_incremental(spark, small_dir, folder), reference_sql("dim_contributor"), small_dir)
+    assert contributors.contributor_table(spark, folder).table.versions() == runs
