@@ -22,11 +22,14 @@ from pyspark.sql import functions as F
 from repopulse.sources.workspace import checkpointed
 
 
-def with_positions(df: DataFrame, order: list[Column], groups: list[str] | None = None, partitions: int | None = None) -> DataFrame:
+def with_positions(df: DataFrame, order: list[Column], groups: list[str] | None = None, partitions: int | None = None, small: bool = False) -> DataFrame:
     """Add ``_pos`` (0-based position in ``order`` within its group) and ``_n`` (group size).
 
     ``order`` must make the order total (end it with a unique key) for the
-    positions to be reproducible.
+    positions to be reproducible.  ``small=True`` states that the groups are
+    few, whatever the number of rows: the table of offsets, which has fewer
+    rows than partitions and groups together, is then broadcast, and the
+    sorted rows are not shuffled again.
     """
     spark = df.sparkSession
     groups = list(groups or [])
@@ -48,8 +51,7 @@ def with_positions(df: DataFrame, order: list[Column], groups: list[str] | None
         (F.sum("_cnt").over(by_part) - F.col("_cnt")).alias("_offset"),
         F.sum("_cnt").over(whole).alias("_n"),
     )
-    if not groups:
-        # One row per range partition: a size bounded by the partition count.
+    if small or not groups:
         stats = F.broadcast(stats)
     joined = tagged.join(stats, ["_part", *groups])
     return joined.withColumn("_pos", F.col("_offset") + F.col("_mid") - F.col("_start")).drop(

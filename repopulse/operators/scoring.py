@@ -126,7 +126,8 @@ def decile_ranks(df: DataFrame, n: int = 10, groups: list[str] | None = None, mi
     """Add ``rank_<metric>``: the metric's ``ntile(n)`` over all rows (per group), ties by ``repo_id``.
 
     All four metrics are stacked into one long table and positioned with a
-    single range-partitioned sort instead of four global windows.
+    single range-partitioned sort instead of four global windows.  ``groups``
+    are few, such as the dates of a report.
     Repositories without a recent close time get the best deciles for it, or
     the worst with ``missing="worst"``.
     """
@@ -135,7 +136,7 @@ def decile_ranks(df: DataFrame, n: int = 10, groups: list[str] | None = None, mi
     for name, metric, ascending in metrics:
         part = df.select(*groups, "repo_id", F.lit(name).alias("_metric"), _missing_first(metric, missing).alias("_first"), _sort_key(metric, ascending).alias("_key"))
         long = part if long is None else long.unionByName(part)
-    placed = with_positions(long, [F.col("_first").desc(), F.col("_key").asc_nulls_last(), F.col("repo_id").asc()], groups=[*groups, "_metric"])
+    placed = with_positions(long, [F.col("_first").desc(), F.col("_key").asc_nulls_last(), F.col("repo_id").asc()], groups=[*groups, "_metric"], small=True)
     deciles = placed.select(*groups, "repo_id", "_metric", ntile_of_position(F.col("_pos"), F.col("_n"), n).alias("_d"))
     wide = deciles.groupBy(*groups, "repo_id").agg(
         *[F.max(F.when(F.col("_metric") == name, F.col("_d"))).alias(f"rank_{name}") for name, _, _ in metrics]

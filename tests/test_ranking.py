@@ -21,11 +21,12 @@ def _rows(seed: int, n: int):
 def test_ntile_from_positions_equals_window_ntile(spark, n, parts):
     df = spark.createDataFrame(_rows(n, n), "g string, id string, v double")
     order = [F.col("v").asc_nulls_last(), F.col("id").asc()]
-    placed = with_positions(df, order, groups=["g"], partitions=parts)
-    got = {r.id: r.d for r in placed.select("id", ntile_of_position(F.col("_pos"), F.col("_n"), 10).alias("d")).collect()}
     w = Window.partitionBy("g").orderBy(*order)
     exact = {r.id: r.d for r in df.select("id", F.ntile(10).over(w).alias("d")).collect()}
-    assert got == exact
+    for small in (False, True):
+        placed = with_positions(df, order, groups=["g"], partitions=parts, small=small)
+        got = {r.id: r.d for r in placed.select("id", ntile_of_position(F.col("_pos"), F.col("_n"), 10).alias("d")).collect()}
+        assert got == exact
 
 
 @pytest.mark.parametrize("parts", [1, 3, 8])
