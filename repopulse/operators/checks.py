@@ -196,14 +196,15 @@ def quarantine_reasons(name: str, df: DataFrame, repo_names: DataFrame | None) -
     rows = df
     if name != "raw_repositories":
         # One flag per distinct repository name, joined back to the rows: the
-        # flag table is as small as the set of names, never as the rows.
+        # flag table is as small as the set of names, never as the rows.  It is
+        # hashed, so that no task sorts its rows for the join.
         names = df.select("repo_full_name").distinct()
         known = names.join(
             repo_names.select(F.col("full_name").alias("repo_full_name")).distinct().withColumn("_known", F.lit(True)),
             "repo_full_name",
             "left",
         )
-        rows = df.join(known, "repo_full_name", "left").select(*df.columns, "_known")
+        rows = df.join(known.hint("shuffle_hash"), "repo_full_name", "left").select(*df.columns, "_known")
         checks.append(F.when(F.col("_known").isNull(), F.lit("unknown_repository")))
     if name in ("raw_pull_requests", "raw_issues"):
         checks.append(F.when(F.col("closed_at").isNotNull() & (F.col("closed_at") <= F.col("created_at")), F.lit("closed_not_after_created")))

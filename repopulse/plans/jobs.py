@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from repopulse.operators import checks, dedup, marts, scoring
 from repopulse.plans.silver import Layers
 from repopulse.sources.raw import RAW_TABLES
-from repopulse.sources.workspace import new_run_dir, publish
+from repopulse.sources.workspace import new_run_dir, open_folders, publish
 
 
 def stg_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +167,8 @@ def quarantine_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         # One pass per table writes both outcomes: status=clean and status=quarantined.
         flagged = checks.quarantine_reasons(name, layers.raw.table(name), repos)
         status = F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantined"))
-        flagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(f"{run}/{name}")
+        with open_folders(spark, 2):
+            flagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(f"{run}/{name}")
         stored = flagged.schema.add("status", "string")
         set_aside = spark.read.schema(stored).parquet(f"{run}/{name}").where(F.col("status") == "quarantined")
         counts.append(checks.quarantine_counts(set_aside, name))

@@ -68,3 +68,19 @@ def test_quality_report_has_27_checks(spark):
     report = jobs.quality_report(spark, sf_dir("sf0.001"))
     assert report.count() == 27
     assert report.where(F.col("failures").isNull()).count() == 0
+
+
+def test_quarantine_does_not_sort_rows_to_find_unknown_repositories(spark):
+    """Made-up rows; with names too many to broadcast, the join hashes them."""
+    rows = spark.createDataFrame([("r/a", "1"), ("r/x", "2"), (None, "3")], "repo_full_name string, sha string")
+    names = spark.createDataFrame([("r/a",), ("r/b",)], "full_name string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        flagged = checks.quarantine_reasons("raw_commits", rows, names)
+        plan = flagged._jdf.queryExecution().executedPlan().toString()
+        assert {r.sha: r.reasons for r in flagged.collect()} == {"1": [], "2": ["unknown_repository"], "3": ["unknown_repository"]}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    top = plan.split("Exchange")[0]
+    assert "ShuffledHashJoin" in top and "Sort" not in top
