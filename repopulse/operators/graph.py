@@ -8,6 +8,7 @@ last round.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,49 +83,43 @@ def weighted_pagerank(commits: DataFrame, damping: float = 0.85, tol: float = 1e
     each round's plan shallow; every ``sweeps_per_check`` sweeps the total
     change is compared with ``tol``.
     """
-    w = commits.where(F.col("author_login").isNotNull()).groupBy("author_login", "repo_full_name").agg(F.count(F.lit(1)).cast("double").alias("w"))
-    login_total = w.groupBy("author_login").agg(F.sum("w").alias("_lt"))
-    repo_total = w.groupBy("repo_full_name").agg(F.sum("w").alias("_rt"))
+    w = checkpointed(commits.where(F.col("author_login").isNotNull()).groupBy("author_login", "repo_full_name").agg(F.count(F.lit(1)).cast("double").alias("w")))
+    # Every sweep moves numbers instead of names.
+    logins = checkpointed(w.groupBy("author_login").agg(F.sum("w").alias("_lt")).withColumn("l", F.monotonically_increasing_id()))
+    repos = checkpointed(w.groupBy("repo_full_name").agg(F.sum("w").alias("_rt")).withColumn("r", F.monotonically_increasing_id()))
     # Share of each node's weight that flows along each edge, in both directions.
-    arcs = (
-        w.join(login_total, "author_login").join(repo_total, "repo_full_name")
-        .select("author_login", "repo_full_name", (F.col("w") / F.col("_lt")).alias("p_login"), (F.col("w") / F.col("_rt")).alias("p_repo"))
-    )
-    # Two copies of the edge list, each checkpointed in the order of one side's
-    # key.  Spark does not know how a checkpoint is partitioned, so every join
-    # still shuffles it.
+    arcs = checkpointed(w.join(logins, "author_login").join(repos, "repo_full_name").select("l", "r", (F.col("w") / F.col("_lt")).alias("p_login"), (F.col("w") / F.col("_rt")).alias("p_repo")))
+    # Two copies of the edge list, each kept on disk in the partitions of one
+    # side's key, so that sweeps shuffle ranks and what flows, but no edges.
     parts = int(commits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_repo = checkpointed(arcs.repartition(parts, "repo_full_name"))
-    by_login = checkpointed(arcs.repartition(parts, "author_login"))
-    arcs = by_repo
-    logins = arcs.select("author_login").distinct()
-    repos = arcs.select("repo_full_name").distinct()
+    by_repo = arcs.select("r", "l", "p_repo").repartition(parts, "r").persist(StorageLevel.DISK_ONLY)
+    by_login = arcs.select("l", "r", "p_login").repartition(parts, "l").persist(StorageLevel.DISK_ONLY)
     v = logins.count() + repos.count()
     teleport = F.lit((1.0 - damping) / v)
     # Start from the weighted degree share, the walk's stationary distribution
     # without teleports, which lies close to the fixed point.
     total = w.select(F.sum("w")).first()[0] * 2.0
-    login_r = login_total.select("author_login", (F.col("_lt") / total).alias("rl"))
-    repo_r = repo_total.select("repo_full_name", (F.col("_rt") / total).alias("rr"))
+    login_r = logins.select("l", (F.col("_lt") / total).alias("rl"))
+    repo_r = repos.select("r", (F.col("_rt") / total).alias("rr"))
     done = 0
-    while done < max_sweeps:
-        prev_l, prev_r = login_r, repo_r
-        for _ in range(sweeps_per_check):
-            login_r = checkpointed(by_repo.join(repo_r, "repo_full_name").groupBy("author_login").agg(
-                (teleport + F.lit(damping) * F.sum(F.col("rr") * F.col("p_repo"))).alias("rl")
-            ))
-            repo_r = checkpointed(by_login.join(login_r, "author_login").groupBy("repo_full_name").agg(
-                (teleport + F.lit(damping) * F.sum(F.col("rl") * F.col("p_login"))).alias("rr")
-            ))
-        done += sweeps_per_check
-        change = (
-            prev_l.join(login_r.withColumnRenamed("rl", "_n"), "author_login").select(F.sum(F.abs(F.col("rl") - F.col("_n")))).first()[0]
-            + prev_r.join(repo_r.withColumnRenamed("rr", "_n"), "repo_full_name").select(F.sum(F.abs(F.col("rr") - F.col("_n")))).first()[0]
-        )
-        if change < tol:
-            break
-    else:
-        raise RuntimeError(f"ranks still change by {change} after {done} sweeps; raise max_sweeps or tol")
-    return login_r.select(F.lit("login").alias("node_type"), F.col("author_login").alias("node_id"), F.col("rl").alias("rank")).unionByName(
-        repo_r.select(F.lit("repo").alias("node_type"), F.col("repo_full_name").alias("node_id"), F.col("rr").alias("rank"))
+    try:
+        while done < max_sweeps:
+            prev_l, prev_r = login_r, repo_r
+            for _ in range(sweeps_per_check):
+                login_r = checkpointed(by_repo.join(repo_r.hint("shuffle_hash"), "r").groupBy("l").agg((teleport + F.lit(damping) * F.sum(F.col("rr") * F.col("p_repo"))).alias("rl")))
+                repo_r = checkpointed(by_login.join(login_r.hint("shuffle_hash"), "l").groupBy("r").agg((teleport + F.lit(damping) * F.sum(F.col("rl") * F.col("p_login"))).alias("rr")))
+            done += sweeps_per_check
+            change = (
+                prev_l.join(login_r.withColumnRenamed("rl", "_n"), "l").select(F.sum(F.abs(F.col("rl") - F.col("_n")))).first()[0]
+                + prev_r.join(repo_r.withColumnRenamed("rr", "_n"), "r").select(F.sum(F.abs(F.col("rr") - F.col("_n")))).first()[0]
+            )
+            if change < tol:
+                break
+        else:
+            raise RuntimeError(f"ranks still change by {change} after {done} sweeps; raise max_sweeps or tol")
+    finally:
+        by_repo.unpersist()
+        by_login.unpersist()
+    return logins.join(login_r, "l").select(F.lit("login").alias("node_type"), F.col("author_login").alias("node_id"), F.col("rl").alias("rank")).unionByName(
+        repos.join(repo_r, "r").select(F.lit("repo").alias("node_type"), F.col("repo_full_name").alias("node_id"), F.col("rr").alias("rank"))
     )

@@ -189,3 +189,13 @@ def test_forecast_beats_zero_on_the_following_two_weeks(spark):
     err = models.forecast_error(fc, layers.commits)
     assert err["rmse"] < err["zero_rmse"] and err["total_mae"] < err["zero_total_mae"]
     assert fc.groupBy("repo_full_name").count().where("count <> 14").count() == 0
+
+
+def test_pagerank_sweeps_move_no_names(spark, monkeypatch):
+    """Made-up commits: names are joined before the first sweep and after the last one."""
+    seen, store = [], graph.checkpointed
+    monkeypatch.setattr(graph, "checkpointed", lambda df: seen.append(df.dtypes) or store(df))
+    commits = spark.createDataFrame([("ann", "r/a"), ("bo", "r/a"), ("bo", "r/b")], "author_login string, repo_full_name string")
+    ranks = graph.weighted_pagerank(commits).collect()
+    assert len(ranks) == 4 and abs(sum(r["rank"] for r in ranks) - 1) < 1e-9
+    assert sum(any(kind == "string" for _, kind in columns) for columns in seen) <= 3 < len(seen)
