@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import types as T
 
 from repopulse.sources import loads
-from repopulse.sources.csv import read_exports, read_undeclared
+from repopulse.sources.csv import read_exports, read_undeclared, write_exports
 from repopulse.sources.ledger import CsvExports, LedgerTable
 from repopulse.sources.tables import KeyedTable, VersionedTable
 
@@ -142,3 +142,12 @@ def test_large_files_are_split_without_changing_a_row(spark):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert sorted(map(tuple, rows), key=str) == sorted(map(tuple, whole.collect()), key=str) and len(rows) == 600
+
+
+def test_exports_are_written_without_a_sort_by_file(spark, monkeypatch, tmp_path):
+    """A task writes its export files side by side."""
+    name, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    before = spark.conf.get(name)
+    monkeypatch.setattr("pyspark.sql.readwriter.DataFrameWriter.csv", lambda self, path: seen.append(int(spark.conf.get(name))))
+    write_exports(spark.createDataFrame([(1, "a.csv")], "n int, f string"), str(tmp_path), partition_by="f")
+    assert seen[0] >= 53 and spark.conf.get(name) == before
