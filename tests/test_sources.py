@@ -3,6 +3,7 @@
 import os
 import random
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import types as T
@@ -151,3 +152,11 @@ def test_exports_are_written_without_a_sort_by_file(spark, monkeypatch, tmp_path
     monkeypatch.setattr("pyspark.sql.readwriter.DataFrameWriter.csv", lambda self, path: seen.append(int(spark.conf.get(name))))
     write_exports(spark.createDataFrame([(1, "a.csv")], "n int, f string"), str(tmp_path), partition_by="f")
     assert seen[0] >= 53 and spark.conf.get(name) == before
+
+
+def test_each_field_is_picked_from_its_row_once(spark, tmp_path):
+    """Converting a time reads its text several times, which must not look it up again each time."""
+    (tmp_path / "a.csv").write_text("b,a\n2024-01-02T03:04:05Z,1\n")
+    rows = read_exports(spark, str(tmp_path / "*.csv"), T.StructType.fromDDL("a long, b timestamp_ntz"), None)
+    assert [tuple(r) for r in rows.collect()] == [(1, datetime(2024, 1, 2, 3, 4, 5))]
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("element_at(") == 2
