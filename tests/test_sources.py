@@ -106,6 +106,21 @@ def test_an_update_of_one_key_writes_one_bucket(spark):
     assert [r.z for r in table.read().where("k = '7'").collect()] == [-1] and table.read().where("k IS NULL").count() == 5
 
 
+def test_a_first_update_runs_its_merge_once(spark):
+    """It may be as large as the table, so it is not run just to choose the number of buckets."""
+    merged = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            merged.add(len(frame))
+            yield frame
+
+    rows = spark.createDataFrame([(str(k), k) for k in range(200)], "k string, z int")
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="keyed-"), ["k"], bucket_rows=50)
+    first = table.update(rows, lambda current, new: new.mapInPandas(counted, new.schema))
+    assert first.row_count == merged.value == 200 and len(first.paths) == 8
+
+
 def test_late_files_are_loaded_once_and_a_stopped_run_is_finished(spark):
     """Made-up exports; the run that takes the last file stops after it has written the ledger."""
     folder, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="bronze-")
