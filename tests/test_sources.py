@@ -1,5 +1,6 @@
 """CSV export reading and the weekly ingest rules, on small files the tests write."""
 
+import gzip
 import os
 import random
 import tempfile
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import types as T
 
 from repopulse.sources import loads
-from repopulse.sources.csv import read_exports, read_undeclared, write_exports
+from repopulse.sources.csv import file_headers, read_exports, read_undeclared, write_exports
 from repopulse.sources.ledger import CsvExports, LedgerTable
 from repopulse.sources.tables import KeyedTable, VersionedTable
 
@@ -175,3 +176,11 @@ def test_each_field_is_picked_from_its_row_once(spark, tmp_path):
     rows = read_exports(spark, str(tmp_path / "*.csv"), T.StructType.fromDDL("a long, b timestamp_ntz"), None)
     assert [tuple(r) for r in rows.collect()] == [(1, datetime(2024, 1, 2, 3, 4, 5))]
     assert rows._jdf.queryExecution().optimizedPlan().toString().count("element_at(") == 2
+
+
+def test_headers_are_found_without_reading_the_files(spark, tmp_path):
+    """A made-up compressed file that breaks off in the middle: whoever reads on past its beginning fails."""
+    lines = "k,m\n" + "".join(f"{random.Random(k).random()},x\n" for k in range(200_000))
+    packed = gzip.compress(lines.encode())
+    (tmp_path / "x[1]_20240101.csv.gz").write_bytes(packed[: len(packed) // 2])
+    assert file_headers(spark, f"{tmp_path}/x*.csv.gz") == [["k", "m"]]
