@@ -107,3 +107,23 @@ def test_versioned_table_rerun_is_idempotent(spark):
     assert table.read().count() == 4
     with pytest.raises(ValueError):
         table.commit(df, "merge", "r3")
+
+
+def test_a_new_export_reads_no_closed_versions(spark, tmp_path):
+    """Made-up repository rows; the files of closed versions are damaged on purpose, so whoever reads them fails."""
+    table = VersionedTable(spark, str(tmp_path / "history"))
+
+    def export(day: int):
+        rows = [("a", dt.datetime(2024, 1, day), f"x_202401{day:02}.csv"), ("b", dt.datetime(2024, 1, 1), f"x_202401{day:02}.csv")]
+        return spark.createDataFrame(rows, "full_name string, updated_at timestamp_ntz, export_file string")
+
+    history.update_history(table, export(1))
+    history.update_history(table, export(8))
+    for file in tmp_path.glob("history/data/*/_part=closed-*/*.parquet"):
+        file.with_name(f".{file.name}.crc").unlink()
+        file.write_bytes(b"damaged")
+    history.update_history(table, export(15))
+    latest = table.head()
+    assert latest.row_count == 4 and len([p for p in latest.paths if "closed-" in p]) == 2
+    still_open = spark.read.parquet(*[p for p in latest.paths if "open-" in p])
+    assert {(r.full_name, r.updated_at.day) for r in still_open.collect()} == {("a", 15), ("b", 1)}
