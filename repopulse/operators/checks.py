@@ -62,9 +62,13 @@ def check_ranking(scores: DataFrame) -> DataFrame:
 
 
 def check_completeness(dim: DataFrame, fact: DataFrame, scores: DataFrame) -> DataFrame:
-    """Known repositories with activity but no score, once per fact row."""
-    known = fact.select("repo_id").join(dim.select("repo_id").distinct(), "repo_id", "left_semi")
-    return known.join(scores.select("repo_id").distinct(), "repo_id", "left_anti")
+    """Known repositories with activity but no score, once per fact row.
+
+    Those without a score are found first, among one row per repository, so
+    that the many rows of the fact are joined only once.
+    """
+    unscored = dim.select("repo_id").join(scores.select("repo_id"), "repo_id", "left_anti")
+    return fact.select("repo_id").join(unscored.hint("shuffle_hash"), "repo_id", "left_semi")
 
 
 def duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:

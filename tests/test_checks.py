@@ -84,3 +84,13 @@ def test_quarantine_does_not_sort_rows_to_find_unknown_repositories(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     top = plan.split("Exchange")[0]
     assert "ShuffledHashJoin" in top and "Sort" not in top
+
+
+def test_completeness_joins_the_fact_once(spark, capsys):
+    """Repeated rows of a repository count each, names that are NULL or unknown never, and no sort or second join touches the fact."""
+    ids = lambda *names: spark.createDataFrame([(n,) for n in names], "repo_id string")
+    found = checks.check_completeness(ids("a/x", "a/x", "a/y", None), ids("a/x", "a/x", "a/y", "b/z", None), ids("a/y", "c/c", None))
+    found.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert ["ShuffledHashJoin" in line and "LeftSemi" in line for line in joins] == [True, False]
+    assert [r.repo_id for r in found.collect()] == ["a/x", "a/x"]
