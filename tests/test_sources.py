@@ -7,10 +7,11 @@ import tempfile
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from repopulse.sources import loads
-from repopulse.sources.csv import file_headers, read_exports, read_undeclared, write_exports
+from repopulse.sources.csv import file_headers, parse_timestamp_ntz, read_exports, read_undeclared, write_exports
 from repopulse.sources.ledger import CsvExports, LedgerTable
 from repopulse.sources.tables import KeyedTable, VersionedTable
 
@@ -184,3 +185,13 @@ def test_headers_are_found_without_reading_the_files(spark, tmp_path):
     packed = gzip.compress(lines.encode())
     (tmp_path / "x[1]_20240101.csv.gz").write_bytes(packed[: len(packed) // 2])
     assert file_headers(spark, f"{tmp_path}/x*.csv.gz") == [["k", "m"]]
+
+
+def test_timestamps_with_every_form_of_offset(spark):
+    """An offset shifts the time to UTC, also before a line break; hyphens of a date and texts without an offset do not."""
+    at = datetime(2024, 1, 2, 10, 30)
+    same = ["2024-01-02T10:30", "2024-01-02 10:30:00", "2024-01-02T10:30:00.000000", "2024-01-02T10:30:00\n"]
+    shifted = ["2024-01-02T10:30:00Z", "2024-01-02T12:30:00+02:00", "2024-01-02T05:00:00.000-0530", "2024-01-02T12:30:00+02:00\n", "2024-01-02T12:30:00+02:00\r\n", "2024-01-02T10:30:00Z\r\n"]
+    texts = spark.createDataFrame([(t,) for t in [*same, *shifted, "2024-01-02", None]], "t string")
+    found = [r.at for r in texts.select(parse_timestamp_ntz(F.col("t")).alias("at")).collect()]
+    assert found == [at] * len(same + shifted) + [datetime(2024, 1, 2), None]
